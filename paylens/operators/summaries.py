@@ -341,3 +341,36 @@ def distinct_values(df: DataFrame, facets: Sequence[str], name: str = "facet", c
         ).alias("__e")
     ).select("__e.*")
     return stacked.where(F.col("value").isNotNull()).groupBy(name, "value").agg(F.count(F.lit(1)).alias(count))
+
+
+def medians_of(
+    df: DataFrame, keys: Sequence[str], measures: Mapping[str, str], probs: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Exact quantiles of several columns per group from one quantile pass.
+
+    ``measures`` maps an output prefix-free name to a column; each column is
+    stacked under a tag, so one shuffle pipeline serves all of them.  With the
+    default ``probs`` the output has one median column per entry of
+    ``measures``; otherwise one column ``<name>_<prob name>`` per pair.
+    Groups with no value of a measure get NULL for it.
+    """
+    probs = dict(probs or {"": 0.5})
+    stacked = df.select(
+        *keys,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(name).alias("__m"), F.col(col).cast("double").alias("__x"))
+                    for name, col in measures.items()
+                ]
+            )
+        ).alias("__s"),
+    ).select(*keys, "__s.*")
+    q = quantiles(stacked, [*keys, "__m"], "__x", {f"__p{i}": p for i, p in enumerate(probs.values())},
+                  count_name=None)
+    outs = []
+    for name in measures:
+        for i, pname in enumerate(probs):
+            label = name if not pname else f"{name}_{pname}"
+            outs.append(F.max(F.when(F.col("__m") == name, F.col(f"__p{i}"))).alias(label))
+    return q.groupBy(*keys).agg(*outs)

@@ -565,3 +565,72 @@ def benchmark_gap_by_title_seniority_query(spark: SparkSession, data_dir: str) -
 
 def approx_title_pay_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_title_pay_quantiles(load_enriched(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views under their names)
+# ---------------------------------------------------------------------------
+
+CLEANED_POSTINGS_CTE = """
+WITH sal AS (
+    SELECT * FROM postings WHERE salary_year_avg IS NOT NULL AND NOT isnan(salary_year_avg)
+), fences AS (
+    SELECT quantile_cont(salary_year_avg, 0.25) AS q1, quantile_cont(salary_year_avg, 0.75) AS q3 FROM sal
+), clean AS (
+    SELECT sal.*, try_strptime(job_posted_date, '%Y-%m-%d %H:%M:%S') AS posted_at
+    FROM sal, fences
+    WHERE salary_year_avg BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
+)
+"""
+
+MONTHLY_VOLUME_SQL = CLEANED_POSTINGS_CTE + """
+SELECT strftime(posted_at, '%Y-%m') AS month, count(*) AS postings
+FROM clean WHERE posted_at IS NOT NULL GROUP BY 1
+"""
+
+SALARY_SUMMARY_SQL = CLEANED_POSTINGS_CTE + """
+SELECT count(*) AS rows, avg(salary_year_avg) AS mean_salary,
+       quantile_cont(salary_year_avg, 0.5) AS median_salary,
+       min(salary_year_avg) AS min_salary, max(salary_year_avg) AS max_salary,
+       min(posted_at) AS first_posted, max(posted_at) AS last_posted
+FROM clean
+"""
+
+ATTRITION_SQL = CLEANED_POSTINGS_CTE + """
+, c AS (
+    SELECT (SELECT count(*) FROM postings) AS c0, (SELECT count(*) FROM sal) AS c1, (SELECT count(*) FROM clean) AS c2
+)
+SELECT 1 AS step, 'raw' AS name, c0 AS rows_in, c0 AS rows_out, 0 AS dropped,
+       CASE WHEN c0 > 0 THEN 0.0 END AS pct_dropped FROM c
+UNION ALL
+SELECT 2, 'salary_present', c0, c1, c0 - c1, CASE WHEN c0 > 0 THEN 100.0 * (c0 - c1) / c0 END FROM c
+UNION ALL
+SELECT 3, 'within_iqr_fences', c1, c2, c1 - c2, CASE WHEN c1 > 0 THEN 100.0 * (c1 - c2) / c1 END FROM c
+"""
+
+PAY_BY_ROLE_SQL = CLEANED_POSTINGS_CTE + """
+, g AS (
+    SELECT job_title_short, count(*) AS postings, avg(salary_year_avg) AS m,
+           quantile_cont(salary_year_avg, 0.5) AS med, stddev_samp(salary_year_avg) AS s,
+           min(salary_year_avg) AS lo, max(salary_year_avg) AS hi
+    FROM clean WHERE job_title_short IS NOT NULL GROUP BY 1
+)
+SELECT job_title_short, postings, round_even(m, 0) AS mean_salary, round_even(med, 0) AS median_salary,
+       round_even(s, 0) AS std_salary, round_even(lo, 0) AS min_salary, round_even(hi, 0) AS max_salary,
+       CAST(row_number() OVER (ORDER BY med DESC, job_title_short ASC) AS INTEGER) AS rank
+FROM g
+"""
+
+TYPED_BENCHMARK_SQL = """
+WITH first AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY OCC_CODE ORDER BY row_no) AS rn
+        FROM wage_benchmark WHERE OCC_CODE IS NOT NULL
+    ) WHERE rn = 1
+)
+SELECT OCC_CODE, OCC_TITLE,
+""" + ",\n".join(
+    f"    CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    f"THEN CAST(trim({c}) AS DOUBLE) END AS {c}"
+    for c in domain.WAGE_COLUMNS
+) + "\nFROM first\n"

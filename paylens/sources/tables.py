@@ -59,14 +59,17 @@ def read_table(
 
 
 def with_file_order(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Attach a per-row ordering column that follows file order.
+    """Attach an ordering column that follows the position of each row in its files.
 
-    ``monotonically_increasing_id`` puts the partition index in the high bits
-    and the row position in the low bits, so for a single input file it grows
-    with the position in the file.  It is deterministic for a given input, so
-    a recomputed partition after an executor loss gets the same ids.
+    The value is a struct of the file name and the row index inside the file,
+    both taken from the Parquet scan's hidden ``_metadata`` column.  It does not
+    depend on how files are split into tasks, so it is the same after a task
+    is retried on another executor, and ordering by it is ordering by file
+    position (files in name order, as part files are numbered).
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    return df.withColumn(
+        name, F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    )
 
 
 def read_csv(
