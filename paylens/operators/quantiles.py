@@ -90,12 +90,17 @@ def value_counts(
     keys: Sequence[str],
     value: str,
     extra: Mapping[str, Column] | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per (keys, value) with weight ``w`` and optional extra aggregates.
 
-    NULL and NaN values are left out.  ``value`` comes back as a double.
+    ``w`` counts rows, or sums the ``weight`` column when one is given (rows
+    that already stand for several identical values).  NULL and NaN values
+    and non-positive weights are left out.  ``value`` comes back as a double.
     """
-    aggs = [F.count(F.lit(1)).alias("w")]
+    if weight is not None:
+        df = df.where(F.col(weight) > 0)
+    aggs = [F.count(F.lit(1)).alias("w") if weight is None else F.sum(weight).cast("long").alias("w")]
     aggs += [expr.alias(name) for name, expr in (extra or {}).items()]
     return df.where(_valid(value)).groupBy(*keys, F.col(value).cast("double").alias(value)).agg(*aggs)
 
@@ -178,9 +183,12 @@ def quantiles(
     probs: Mapping[str, float],
     bucket_rows: int = DEFAULT_BUCKET_ROWS,
     count_name: str | None = "n",
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles per group with linear interpolation at position ``(n - 1) * p``.
 
+    With ``weight``, each input row stands for that many copies of its value.
+
     Returns one row per group that has at least one non-NULL value: the keys,
     the row count ``count_name`` (omitted when ``None``) and one double column
     per entry of ``probs``.  Repeated values count once per row.
@@ -189,8 +197,8 @@ def quantiles(
     whose buffer then holds at most ``bucket_rows`` entries; large groups read
     the order statistics off the bucketed running counts.
     """
-    base, gkeys = _with_all_key(df.select(*keys, value), keys)
-    small, large = _split_by_size(value_counts(base, gkeys, value), gkeys, bucket_rows)
+    base, gkeys = _with_all_key(df.select(*keys, value, *([weight] if weight else [])), keys)
+    small, large = _split_by_size(value_counts(base, gkeys, value, weight=weight), gkeys, bucket_rows)
     names = list(probs)
     plist = [float(probs[n]) for n in names]
 

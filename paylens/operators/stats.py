@@ -244,3 +244,36 @@ def t_test_one_sample(df: DataFrame, value: str, mu: float = 0.0, keys: Sequence
 def significant(p: Column, alpha: float = 0.05) -> Column:
     """p < alpha; NULL p is not significant."""
     return F.coalesce(p < alpha, F.lit(False))
+
+
+def mann_whitney_membership(
+    df: DataFrame, value: str, members: Column, groups: DataFrame, group: str = "group"
+) -> DataFrame:
+    """Two-sided Mann-Whitney U test of members against all other rows, per listed group.
+
+    Both samples together are every row with a non-NULL ``value``, so one set
+    of midranks over the whole table serves every group: the member rank sum
+    is the member weights times those midranks.  Returns group, n_1 (members),
+    n_2 (the rest), u_statistic and p_value, as :func:`mann_whitney`.
+    """
+    from paylens.operators.quantiles import midranks
+    from paylens.operators.summaries import membership_counts
+
+    members_w, _ = membership_counts(df, value, members, groups, group)
+    ranks = midranks(df.where(F.col(value).isNotNull()), [], value)
+    totals = ranks.agg(F.sum("w").alias("__n"), F.sum(F.col("w").cast("double") ** 3 - F.col("w")).alias("__ties"))
+    r1 = members_w.join(ranks.select(value, "midrank"), value).groupBy(group).agg(
+        F.sum("w").alias("n_1"), F.sum(F.col("w") * F.col("midrank")).alias("__r1"))
+    joined = attach_row(groups.select(group).join(r1, group, "left"), totals, how="inner")
+    n1 = F.coalesce(F.col("n_1"), F.lit(0)).cast("double")
+    big_n = F.col("__n").cast("double")
+    n2 = big_n - n1
+    u1 = F.coalesce(F.col("__r1"), F.lit(0.0)) - n1 * (n1 + 1) / 2
+    var = n1 * n2 / 12.0 * ((big_n + 1) - F.col("__ties") / (big_n * (big_n - 1)))
+    ok = (n1 > 0) & (n2 > 0) & (var > 0)
+    z = (F.abs(u1 - n1 * n2 / 2.0) - 0.5) / F.sqrt(var)
+    out = joined.select(
+        group, n1.cast("long").alias("n_1"), n2.cast("long").alias("n_2"),
+        F.when(ok, u1).alias("u_statistic"), F.when(ok, z).alias("__z"),
+    )
+    return out.withColumn("p_value", F.when(F.col("__z").isNotNull(), _normal_p(F.col("__z")))).drop("__z")

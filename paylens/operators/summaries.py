@@ -117,17 +117,27 @@ def top_categories(df: DataFrame, col: str, k: int) -> DataFrame:
     return top_k(frequencies(df, col), k, "count", col)
 
 
+def top_values(df: DataFrame, col: str, k: int) -> list:
+    """The ``k`` most frequent non-NULL values of ``col``, ties ascending, collected to the driver.
+
+    At most ``k`` values leave the cluster; later plans use them as literals,
+    which keeps those plans flat and turns the membership test into a plain
+    filter that can reach the scan.
+    """
+    return [r[col] for r in top_categories(df, col, k).select(col).collect()]
+
+
 def keep_top_categories(df: DataFrame, col: str, k: int) -> DataFrame:
     """Rows whose ``col`` is among its ``k`` most frequent non-NULL values."""
-    top = top_categories(df, col, k).select(col)
-    return df.join(F.broadcast(top), col, "left_semi")
+    top = top_values(df, col, k)
+    return df.where(F.col(col).isin(*top)) if top else df.where(F.lit(False))
 
 
 def lump_rare(df: DataFrame, col: str, k: int, out: str, other: str = "Other") -> DataFrame:
     """Copy ``col`` into ``out`` for its ``k`` most frequent values; the rest and NULL become ``other``."""
-    top = top_categories(df, col, k).select(F.col(col).alias("__top"))
-    joined = df.join(F.broadcast(top), df[col] == top["__top"], "left")
-    return joined.withColumn(out, F.coalesce(F.col("__top"), F.lit(other))).drop("__top")
+    top = top_values(df, col, k)
+    keep = F.col(col).isin(*top) if top else F.lit(False)
+    return df.withColumn(out, F.when(keep, F.col(col)).otherwise(F.lit(other)))
 
 
 def token_counts(df: DataFrame, array_col: str, name: str = "token", count: str = "mentions") -> DataFrame:
@@ -374,3 +384,54 @@ def medians_of(
             label = name if not pname else f"{name}_{pname}"
             outs.append(F.max(F.when(F.col("__m") == name, F.col(f"__p{i}"))).alias(label))
     return q.groupBy(*keys).agg(*outs)
+
+
+def membership_counts(
+    df: DataFrame, value: str, members: Column, groups: DataFrame, group: str = "group"
+) -> tuple[DataFrame, DataFrame]:
+    """Per (group, value) weights of the member rows and of all other rows.
+
+    ``members`` is an array column naming the groups a row belongs to (each
+    counted once); ``groups`` lists the groups of interest, one per row in
+    column ``group``.  Returns ``(members_w, rest_w)``, both with columns
+    ``group``, ``value`` and ``w``.  The rest of a group is every other row, so
+    its weights are the all-row weights minus the member weights: no row is
+    paired with a group it does not belong to, and the group list is attached
+    to the per-value counts as one small array, not joined row by row.
+    """
+    rows = df.select(F.col(value).cast("double").alias(value), F.array_distinct(members).alias("__g"))
+    rows = rows.where(_valid(value))
+    member_rows = rows.select(value, F.explode("__g").alias(group)).join(
+        F.broadcast(groups.select(group)), group, "left_semi")
+    members_w = member_rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("w"))
+    all_w = rows.groupBy(value).agg(F.count(F.lit(1)).alias("__all"))
+    names = groups.agg(F.collect_set(group).alias("__names"))
+    grid = attach_row(all_w, names, how="inner").select(value, "__all", F.explode("__names").alias(group))
+    rest = null_safe_join(grid, members_w.withColumnRenamed("w", "__mw"), [group, value], "left")
+    rest_w = rest.select(group, value, (F.col("__all") - F.coalesce(F.col("__mw"), F.lit(0))).alias("w"))
+    return members_w, rest_w.where(F.col("w") > 0)
+
+
+def members_versus_rest(
+    df: DataFrame, value: str, members: Column, groups: DataFrame, group: str = "group"
+) -> DataFrame:
+    """Per listed group: member and other row counts and the exact median of ``value`` for each side.
+
+    Counts are of rows with a non-NULL ``value``.  A side without rows has a
+    NULL median and a count of 0.
+    """
+    members_w, rest_w = membership_counts(df, value, members, groups, group)
+
+    def side(w: DataFrame, tag: str) -> DataFrame:
+        q = quantiles(w, [group], value, {f"median_{tag}": 0.5}, count_name=f"n_{tag}", weight="w")
+        return q
+
+    out = groups.select(group).join(side(members_w, "members"), group, "left").join(
+        side(rest_w, "rest"), group, "left")
+    return out.select(
+        group,
+        F.coalesce(F.col("n_members"), F.lit(0)).cast("long").alias("n_members"),
+        F.coalesce(F.col("n_rest"), F.lit(0)).cast("long").alias("n_rest"),
+        "median_members",
+        "median_rest",
+    )

@@ -49,10 +49,23 @@ def iqr_fences(df: DataFrame, value: str, k: float = domain.IQR_K) -> DataFrame:
     return q.select((F.col("__q1") - k * iqr).alias("lo"), (F.col("__q3") + k * iqr).alias("hi"))
 
 
+def iqr_bounds(df: DataFrame, value: str, k: float = domain.IQR_K) -> tuple[float | None, float | None]:
+    """The two IQR fences of ``value``, computed once by a small job of their own.
+
+    Two numbers reach the driver and enter later plans as literals, so every
+    plan built on the cleaned adverts stays flat instead of repeating the
+    quantile plan of the fences wherever the cleaned rows are used.
+    """
+    row = iqr_fences(df, value, k).collect()
+    return (row[0]["lo"], row[0]["hi"]) if row else (None, None)
+
+
 def iqr_filter(df: DataFrame, value: str, k: float = domain.IQR_K) -> DataFrame:
     """Keep rows with ``value`` inside the IQR fences, bounds inclusive; fences computed once."""
-    fenced = attach_row(df, iqr_fences(df, value, k).withColumnsRenamed({"lo": "__lo", "hi": "__hi"}), how="inner")
-    return fenced.where(F.col(value).between(F.col("__lo"), F.col("__hi"))).drop("__lo", "__hi")
+    lo, hi = iqr_bounds(df, value, k)
+    if lo is None:
+        return df.where(F.lit(False))
+    return df.where(F.col(value).between(F.lit(lo), F.lit(hi)))
 
 
 def add_posting_fields(df: DataFrame) -> DataFrame:
@@ -79,14 +92,14 @@ def clean_postings(raw: DataFrame) -> DataFrame:
 
 def posting_attrition(raw: DataFrame) -> DataFrame:
     """Adverts left after each cleaning filter: raw, salary present, inside the IQR fences."""
-    fences = iqr_fences(raw.where(_has_salary()), SALARY)
-    tagged = attach_row(raw.select(SALARY), fences, how="left")
+    lo, hi = iqr_bounds(raw.where(_has_salary()), SALARY)
+    inside = F.col(SALARY).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
     steps = [
         ("raw", F.lit(True)),
         ("salary_present", _has_salary()),
-        ("within_iqr_fences", F.col(SALARY).between(F.col("lo"), F.col("hi"))),
+        ("within_iqr_fences", inside),
     ]
-    return S.attrition(tagged, steps).select(
+    return S.attrition(raw.select(SALARY), steps).select(
         F.col("step").cast("int"), "name", "rows_in", "rows_out", "dropped", "pct_dropped"
     )
 
