@@ -113,17 +113,21 @@ def save_salary_model(spark: SparkSession, data_dir: str) -> SavedModel:
     data = posting_data(spark, data_dir)
     model = boosted().fit(data.train)
     m = EV.regression_metrics(model.transform(data.test)).collect()[0]
-    store = StageStore(spark)
-    path = store.path(MODEL_NAME)
+    return persist_salary_model(spark, StageStore(spark).path(MODEL_NAME), model, data.vocab, m["rmse"], m["r2"])
+
+
+def persist_salary_model(spark: SparkSession, path: str, model: GBTRegressionModel, vocab: FT.PostingVocabulary,
+                         rmse: float, r2: float) -> SavedModel:
+    """Write the model, its feature table and the vocabulary with the test error into ``path``."""
     model.write().save(f"{path}/model")
-    data.vocab.table(spark).coalesce(1).write.parquet(f"{path}/features")
+    vocab.table(spark).coalesce(1).write.parquet(f"{path}/features")
     meta = spark.createDataFrame(
-        [(list(data.vocab.titles), list(data.vocab.countries), list(data.vocab.levels), list(data.vocab.skills),
-          m["rmse"], m["r2"])],
+        [(list(vocab.titles), list(vocab.countries), list(vocab.levels), list(vocab.skills), rmse, r2)],
         "titles array<string>, countries array<string>, levels array<string>, skills array<string>, "
         "rmse double, r2 double")
     meta.coalesce(1).write.json(f"{path}/meta")
-    return SavedModel(path, model, data.vocab.names(), data.vocab, m["rmse"], m["r2"])
+    StageStore(spark).mark_complete(path)
+    return SavedModel(path, model, vocab.names(), vocab, rmse, r2)
 
 
 def load_salary_model(spark: SparkSession, data_dir: str) -> SavedModel:

@@ -172,6 +172,12 @@ class StageStore:
         self.write(name, df)
         return self.read(name)
 
+    def mark_complete(self, path: str) -> None:
+        """Write the ``_SUCCESS`` marker into a run folder whose parts were written separately."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+        marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
+
     def latest_run(self, name: str) -> str | None:
         """Newest complete run folder of ``name`` written by any earlier run, or ``None``."""
         jvm = self.spark.sparkContext._jvm
