@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from paylens.ml import evaluate as EV
 from paylens.ml import features as FT
+from paylens.ml import treeshap as TS
 from paylens.plans import survey as SV
 from paylens.plans.postings import load_enriched
 from paylens.sources.tables import StageStore, read_table
@@ -311,3 +312,12 @@ def survey_model_importance_query(spark: SparkSession, data_dir: str) -> DataFra
     vocab, model, _, _ = survey_model(spark, data_dir)
     table = importance_table(spark, vocab.names(), {"boosted": model})
     return table.select("rank", "feature", "importance")
+
+
+def posting_attributions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute tree-path attribution per feature of the boosted advert model over every advert row."""
+    data = posting_data(spark, data_dir)
+    model = boosted().fit(data.train)
+    paths = TS.ensemble_paths(spark, model, StageStore(spark).path("posting_attribution_model"))
+    rows = data.train.unionByName(data.test)
+    return TS.mean_abs_attributions(rows, "features", data.vocab.names(), paths)
