@@ -245,13 +245,23 @@ def posting_feature_vocabulary_query(spark: SparkSession, data_dir: str) -> Data
     return FT.fit_posting_vocabulary(load_enriched(spark, data_dir)).table(spark)
 
 
+def feature_table(enriched: DataFrame, vocab: FT.PostingVocabulary) -> DataFrame:
+    """job_id, the salary and ``features``: one 0/1 value per vocabulary feature, in vocabulary order.
+
+    One array column rather than a column per feature: feature names come from
+    data values (titles may differ only in letter case), and Spark column
+    names are case-insensitive.
+    """
+    return enriched.select("job_id", "salary_year_avg", F.array(*vocab.expressions()).alias("features"))
+
+
 def encode_posting_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advert feature table: one 0/1 column per vocabulary feature plus the label; stored."""
+    """The advert feature table, stored next to its vocabulary; returns the stored table."""
     enriched = load_enriched(spark, data_dir)
     vocab = FT.fit_posting_vocabulary(enriched)
-    cols = [e.alias(n) for e, n in zip(vocab.expressions(), vocab.names())]
-    table = enriched.select("job_id", "salary_year_avg", *cols)
-    return StageStore(spark).write_read("features", table)
+    store = StageStore(spark)
+    store.write("feature_names", vocab.table(spark).coalesce(1))
+    return store.write_read("features", feature_table(enriched, vocab))
 
 
 def posting_salary_models_query(spark: SparkSession, data_dir: str) -> DataFrame:

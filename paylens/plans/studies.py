@@ -49,8 +49,8 @@ def run_postings_study(spark: SparkSession, data_dir: str, store: StageStore | N
     counts.append(("posting_hypothesis_tests", store.read("posting_hypothesis_tests", fmt="json").count()))
 
     vocab = FT.fit_posting_vocabulary(enriched)
-    flags = [e.alias(n) for e, n in zip(vocab.expressions(), vocab.names())]
-    features = store.write_read("encode_posting_features", enriched.select("job_id", PO.SALARY, *flags))
+    store.write("feature_names", vocab.table(spark).coalesce(1))
+    features = store.write_read("encode_posting_features", MO.feature_table(enriched, vocab))
     counts.append(("encode_posting_features", features.count()))
 
     encoded = FT.encode_postings(enriched, vocab).withColumn("is_test", FT.split_flag(F.col("job_id"), MO.SEED))
