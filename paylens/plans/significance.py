@@ -92,16 +92,31 @@ def gap_tests_by_title(enriched: DataFrame) -> DataFrame:
     )
 
 
+TEST_COLUMNS = ["salary_year_avg", "job_work_from_home", "skills_list", "salary_gap", "seniority"]
+
+
+def stored_test_input(spark: SparkSession, data_dir: str, store: StageStore) -> DataFrame:
+    """The enriched adverts, narrowed to the tested columns and written once.
+
+    The rank tests make many passes (per-value counts, bucketed ranks and
+    medians for each test); reading a stored narrow table in each pass is
+    cheaper than rescanning and re-joining the raw tables, and it cuts the
+    lineage a lost executor would otherwise recompute.
+    """
+    return store.write_read("test_input", load_enriched(spark, data_dir).select(*TEST_COLUMNS))
+
+
 def posting_hypothesis_tests_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the four tests and store them as one JSON record per test."""
     store = StageStore(spark)
-    store.write("hypothesis_results", hypothesis_suite(load_enriched(spark, data_dir)), fmt="json")
+    suite = hypothesis_suite(stored_test_input(spark, data_dir, store))
+    store.write("hypothesis_results", suite, fmt="json")
     return _shape(store.read("hypothesis_results", fmt="json", schema=T.StructType(
         [T.StructField(n, t) for n, t in RESULT_COLUMNS])))
 
 
 def skill_premium_rank_tests_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return skill_premium_tests(load_enriched(spark, data_dir))
+    return skill_premium_tests(stored_test_input(spark, data_dir, StageStore(spark)))
 
 
 def benchmark_gap_tests_by_title_query(spark: SparkSession, data_dir: str) -> DataFrame:
