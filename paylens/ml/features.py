@@ -78,9 +78,25 @@ class PostingVocabulary:
         return array_to_vector(F.array(*self.expressions(profile)))
 
 
+# Most distinct normalised titles the vocabulary takes; one feature each.
+MAX_TITLES = 10_000
+
+
+def _bounded_distinct(one_column: DataFrame, limit: int) -> list:
+    """Sorted distinct values of a one-column frame, refusing more than ``limit``.
+
+    At most ``limit + 1`` values reach the driver; more than ``limit`` raises
+    instead of building an unbounded feature list.
+    """
+    values = [r[0] for r in one_column.distinct().limit(limit + 1).collect()]
+    if len(values) > limit:
+        raise ValueError(f"more than {limit} distinct values in {one_column.columns[0]}; not a bounded domain")
+    return sorted(values)
+
+
 def fit_posting_vocabulary(enriched: DataFrame, countries: int = 20, skills: int = 20) -> PostingVocabulary:
     """Fit the advert vocabulary; every list is bounded by the domain or by its k."""
-    titles = sorted(r[0] for r in enriched.select(F.coalesce("job_title_short", F.lit("Unknown"))).distinct().collect())
+    titles = _bounded_distinct(enriched.select(F.coalesce("job_title_short", F.lit("Unknown"))), MAX_TITLES)
     top_countries = S.top_values(enriched, "job_country", countries)
     levels = sorted(r[0] for r in enriched.select("seniority").where(F.col("seniority").isNotNull())
                     .distinct().collect())
