@@ -64,3 +64,29 @@ def test_hypothesis_suite_matches_brute_force(spark, data_root, folder):
     assert h4["statistic"] == pytest.approx(_kruskal(levels), rel=1e-9)
     assert h4["p_value"] == pytest.approx(math.exp(-h4["statistic"] / 2), rel=1e-6, abs=1e-300)
     assert [h4["median_1"], h4["median_2"], h4["median_3"]] == [float(np.median(s)) for s in levels]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_skill_rank_tests_match_brute_force(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    got = {r["skill"]: r for r in significance.skill_premium_rank_tests_query(spark, path).collect()}
+    pdf = postings.load_enriched(spark, path).select("salary_year_avg", "skills_list").toPandas()
+    lists = pdf["skills_list"].map(lambda s: [] if s is None else list(s))
+    counts = {}
+    for items in lists:
+        for item in items:
+            counts[item] = counts.get(item, 0) + 1
+    top = sorted(counts, key=lambda s: (-counts[s], s))[:20]
+    assert set(got) == set(top)
+    sal = pdf["salary_year_avg"].to_numpy()
+    for skill in top:
+        member = lists.map(lambda items: skill in items).to_numpy()
+        x, y = sal[member], sal[~member]
+        row = got[skill]
+        assert (row["n_with"], row["n_without"]) == (len(x), len(y))
+        assert row["median_with"] == float(np.median(x))
+        if len(y):
+            u, _, m2 = _u_and_medians(x, y)
+            assert row["median_without"] == m2 and row["u_statistic"] == pytest.approx(u)
+            assert row["diff"] == pytest.approx(float(np.median(x)) - m2)
+            assert row["significant"] == (row["p_value"] < 0.05)
