@@ -20,6 +20,13 @@ operators here split the work instead:
 
 From ``below`` and ``w`` follow exact order statistics (the value at rank ``r``
 is the one with ``below <= r < below + w``) and midranks (``below + (w + 1) / 2``).
+
+The per-value count table is read by every later step (group sizes, the
+small/large split, edges, windows, offsets).  It is written once to the
+session's checkpoint folder, so those steps read a table that is at most as
+large as the input's distinct (group, value) pairs instead of each rescanning
+and re-deriving the input; the write also cuts the lineage a lost executor
+would otherwise recompute.
 """
 
 from __future__ import annotations
@@ -70,6 +77,21 @@ def attach_row(df: DataFrame, one_row: DataFrame, how: str = "left") -> DataFram
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and return the stored copy.
+
+    Uses the cluster's ``spark.checkpoint.dir``; without one the frame is
+    returned as it is and later steps recompute it.
+    """
+    spark = df.sparkSession
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        return df
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)
+
+
 def _count_below(edges: Column, v: Column) -> Column:
     """Number of elements of the ascending array ``edges`` strictly below ``v`` (binary search)."""
     steps = int(math.ceil(math.log2(GRID + 1))) + 1
@@ -198,7 +220,8 @@ def quantiles(
     the order statistics off the bucketed running counts.
     """
     base, gkeys = _with_all_key(df.select(*keys, value, *([weight] if weight else [])), keys)
-    small, large = _split_by_size(value_counts(base, gkeys, value, weight=weight), gkeys, bucket_rows)
+    vc = materialize(value_counts(base, gkeys, value, weight=weight))
+    small, large = _split_by_size(vc, gkeys, bucket_rows)
     names = list(probs)
     plist = [float(probs[n]) for n in names]
 
@@ -245,7 +268,7 @@ def midranks(
     ``below + (w + 1) / 2``, the average of the 1-based ranks it spans.
     """
     base, gkeys = _with_all_key(df.select(*keys, value), keys)
-    ranked = cumulative(value_counts(base, gkeys, value), gkeys, value, bucket_rows)
+    ranked = cumulative(materialize(value_counts(base, gkeys, value)), gkeys, value, bucket_rows)
     ranked = ranked.withColumn("midrank", F.col("below").cast("double") + (F.col("w").cast("double") + 1.0) / 2.0)
     return ranked if keys else ranked.drop(_ALL)
 
@@ -265,7 +288,7 @@ def rank_sums(
     value are in no group.
     """
     base, gkeys = _with_all_key(df.select(*keys, group, value).where(F.col(group).isNotNull()), keys)
-    per_value_group = value_counts(base, [*gkeys, group], value).withColumnRenamed("w", "c")
+    per_value_group = materialize(value_counts(base, [*gkeys, group], value).withColumnRenamed("w", "c"))
     per_value = per_value_group.groupBy(*gkeys, value).agg(F.sum("c").alias("w"))
     ranked = cumulative(per_value, gkeys, value, bucket_rows).withColumn(
         "midrank", F.col("below").cast("double") + (F.col("w").cast("double") + 1.0) / 2.0
