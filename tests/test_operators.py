@@ -46,6 +46,17 @@ def test_global_median_and_weights(spark):
     assert q["n"] == 6 and q["med"] == float(np.median([1, 1, 1, 2, 10, 10]))
 
 
+def test_materialize_stores_rows_and_cuts_lineage(spark):
+    df, pdf = _skewed(spark)
+    counts = Q.value_counts(df, ["k"], "v")
+    stored = Q.materialize(counts)
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    assert "LocalRelation" not in plan and "Aggregate" not in plan
+    key = lambda r: (r["k"], r["v"], r["w"])
+    assert sorted(map(key, stored.collect())) == sorted(map(key, counts.collect()))
+    assert sum(r["w"] for r in stored.collect()) == len(pdf.dropna())
+
+
 @pytest.mark.parametrize("bucket_rows", [2, 1_000_000])
 def test_midranks_match_pandas(spark, bucket_rows):
     df, pdf = _skewed(spark)
