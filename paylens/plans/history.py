@@ -187,3 +187,20 @@ SELECT * FROM (
     GROUP BY 2 ORDER BY records DESC, job_title LIMIT 15
 )
 """
+
+SUPPORTED_TITLE_TRENDS_SQL = """
+WITH t AS (""" + TITLE_TRENDS_SQL + """), y AS (
+    SELECT job_title, count(DISTINCT work_year) AS years FROM t GROUP BY 1
+)
+SELECT t.work_year, t.job_title, t.median_salary, y.years
+FROM t JOIN y USING (job_title) WHERE y.years >= 3
+"""
+
+COMPANY_SIZE_TREND_WIDE_SQL = """
+WITH t AS (""" + COMPANY_SIZE_TREND_SQL + """)
+SELECT work_year,
+       round_even(max(CASE WHEN company_size = 'S' THEN median_salary END) / 1000, 1) AS small,
+       round_even(max(CASE WHEN company_size = 'M' THEN median_salary END) / 1000, 1) AS medium,
+       round_even(max(CASE WHEN company_size = 'L' THEN median_salary END) / 1000, 1) AS large
+FROM t GROUP BY 1
+"""

@@ -647,3 +647,17 @@ SELECT OCC_CODE, OCC_TITLE,
     f"THEN CAST(trim({c}) AS DOUBLE) END AS {c}"
     for c in domain.WAGE_COLUMNS
 ) + "\nFROM first\n"
+
+PAY_BY_COUNTRY_SQL = CLEANED_POSTINGS_CTE + """
+, overall AS (SELECT quantile_cont(salary_year_avg, 0.5) AS overall_median FROM clean),
+g AS (
+    SELECT job_country, count(*) AS postings, quantile_cont(salary_year_avg, 0.5) AS median_salary
+    FROM clean WHERE job_country IS NOT NULL GROUP BY 1 HAVING count(*) >= 50
+)
+SELECT job_country, postings, median_salary, overall_median, median_salary - overall_median AS diff,
+       CASE WHEN median_salary - overall_median >= 0 THEN 'above' ELSE 'below' END AS direction,
+       CAST(row_number() OVER (ORDER BY median_salary DESC, job_country ASC) AS INTEGER) AS rank
+FROM g, overall
+"""
+
+TOP_PAYING_COUNTRIES_SQL = "SELECT * FROM (" + PAY_BY_COUNTRY_SQL + ") WHERE rank <= 10"

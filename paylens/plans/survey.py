@@ -488,3 +488,48 @@ SELECT role, round_even(avg(JobSat), 2) AS mean_jobsat, round_even(quantile_cont
        count(*) AS count_jobsat, round_even(quantile_cont(CompUSD, 0.5), 2) AS median_salary
 FROM r GROUP BY 1
 """
+
+SATISFACTION_ROLE_RANKING_SQL = CLEAN_SURVEY_2025_CTE + """
+, r AS (
+    SELECT regexp_replace(split_part(DevType, ';', 1), '^\\s+|\\s+$', '', 'g') AS role, JobSat
+    FROM clean WHERE JobSat IS NOT NULL AND NOT isnan(JobSat)
+), g AS (
+    SELECT role, avg(JobSat) AS m, quantile_cont(JobSat, 0.5) AS med, count(*) AS n FROM r GROUP BY 1
+)
+SELECT role, round_even(m, 2) AS mean_jobsat, round_even(med, 2) AS median_jobsat, n AS count_jobsat,
+       CAST(row_number() OVER (ORDER BY med DESC, role ASC) AS INTEGER) AS rank
+FROM g WHERE n >= 30
+"""
+
+SATISFACTION_BY_COUNTRY_SQL = CLEAN_SURVEY_2025_CTE + """
+, top AS (
+    SELECT Country FROM clean WHERE Country IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, Country LIMIT 10
+)
+SELECT Country, round_even(avg(JobSat), 2) AS mean_jobsat, round_even(quantile_cont(JobSat, 0.5), 2) AS median_jobsat,
+       count(*) AS count
+FROM clean WHERE Country IN (SELECT Country FROM top) AND JobSat IS NOT NULL AND NOT isnan(JobSat)
+GROUP BY 1
+"""
+
+PAY_SATISFACTION_CORRELATION_SQL = CLEAN_SURVEY_2025_CTE + """
+, p AS (
+    SELECT JobSat, CompUSD FROM clean
+    WHERE JobSat IS NOT NULL AND NOT isnan(JobSat) AND CompUSD IS NOT NULL AND NOT isnan(CompUSD)
+)
+SELECT count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_samp(JobSat) > 0 AND var_samp(CompUSD) > 0
+            THEN covar_samp(JobSat, CompUSD) / (stddev_samp(JobSat) * stddev_samp(CompUSD)) END AS correlation
+FROM p
+"""
+
+BEST_PAID_ROLES_SQL = CLEAN_SURVEY_2025_CTE + """
+, g AS (
+    SELECT regexp_replace(split_part(DevType, ';', 1), '^\\s+|\\s+$', '', 'g') AS primary_role,
+           count(*) AS respondents, quantile_cont(CompUSD, 0.5) AS median_salary
+    FROM clean GROUP BY 1
+)
+SELECT primary_role, respondents, median_salary,
+       CAST(row_number() OVER (ORDER BY median_salary DESC, primary_role ASC) AS INTEGER) AS rank
+FROM g WHERE respondents >= 20
+QUALIFY rank <= 15
+"""

@@ -29,6 +29,15 @@ CASES = {
     "ai_trust_summary": (survey.ai_trust_summary_query, survey.AI_TRUST_SQL),
     "remote_satisfaction": (survey.remote_satisfaction_query, survey.REMOTE_SATISFACTION_SQL),
     "satisfaction_by_role": (survey.satisfaction_by_role_query, survey.SATISFACTION_BY_ROLE_SQL),
+    "satisfaction_role_ranking": (survey.satisfaction_role_ranking_query, survey.SATISFACTION_ROLE_RANKING_SQL),
+    "satisfaction_by_country": (survey.satisfaction_by_country_query, survey.SATISFACTION_BY_COUNTRY_SQL),
+    "pay_satisfaction_correlation": (survey.pay_satisfaction_correlation_query,
+                                     survey.PAY_SATISFACTION_CORRELATION_SQL),
+    "best_paid_survey_roles": (survey.best_paid_survey_roles_query, survey.BEST_PAID_ROLES_SQL),
+    "supported_title_trends": (history.supported_title_trends_query, history.SUPPORTED_TITLE_TRENDS_SQL),
+    "company_size_trend_wide": (history.company_size_trend_wide_query, history.COMPANY_SIZE_TREND_WIDE_SQL),
+    "pay_by_country": (postings.pay_by_country_query, postings.PAY_BY_COUNTRY_SQL),
+    "top_paying_countries": (postings.top_paying_countries_query, postings.TOP_PAYING_COUNTRIES_SQL),
 }
 
 TABLES = ("postings", "wage_benchmark", "currency_rates", "survey_2025", "survey_2023", "salary_history",
