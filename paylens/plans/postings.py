@@ -661,3 +661,52 @@ FROM g, overall
 """
 
 TOP_PAYING_COUNTRIES_SQL = "SELECT * FROM (" + PAY_BY_COUNTRY_SQL + ") WHERE rank <= 10"
+
+# Cleaned adverts with seniority, occupation code, benchmark wages and salary_gap, as in enrich_postings.
+ENRICHED_POSTINGS_CTE = CLEANED_POSTINGS_CTE + """
+, typed AS (""" + TYPED_BENCHMARK_SQL + """),
+enriched AS (
+    SELECT clean.*,
+           CASE WHEN contains(lower(job_title), 'senior') OR contains(lower(job_title), 'lead')
+                     OR contains(lower(job_title), 'principal') OR contains(lower(job_title), 'sr.') THEN 'Senior'
+                WHEN contains(lower(job_title), 'junior') OR contains(lower(job_title), 'jr.')
+                     OR contains(lower(job_title), 'jr ') OR contains(lower(job_title), 'entry') THEN 'Junior'
+                ELSE 'Mid' END AS seniority,
+           typed.OCC_CODE AS occ_code, typed.A_MEAN, salary_year_avg - typed.A_MEAN AS salary_gap
+    FROM clean LEFT JOIN typed ON typed.OCC_CODE = CASE job_title_short
+""" + "\n".join(f"        WHEN '{t}' THEN '{c}'" for t, c in domain.TITLE_TO_OCC.items()) + """
+        END
+)
+"""
+
+PAY_BY_SENIORITY_SQL = ENRICHED_POSTINGS_CTE + """
+SELECT seniority,
+       CAST(CASE seniority WHEN 'Junior' THEN 1 WHEN 'Mid' THEN 2 WHEN 'Senior' THEN 3 END AS INTEGER) AS level_order,
+       count(*) AS postings, quantile_cont(salary_year_avg, 0.5) AS median_salary, avg(salary_year_avg) AS mean_salary,
+       quantile_cont(salary_year_avg, 0.25) AS p25, quantile_cont(salary_year_avg, 0.75) AS p75
+FROM enriched GROUP BY 1
+"""
+
+GAP_BY_TITLE_SENIORITY_SQL = ENRICHED_POSTINGS_CTE + """
+SELECT job_title_short, seniority, count(*) AS postings, count(A_MEAN) AS matched,
+       quantile_cont(salary_year_avg, 0.5) AS median_salary, max(A_MEAN) AS benchmark_mean,
+       avg(salary_gap) AS mean_gap, quantile_cont(salary_gap, 0.5) AS median_gap
+FROM enriched WHERE job_title_short IS NOT NULL GROUP BY 1, 2
+"""
+
+PAY_BY_WORK_TYPE_SQL = ENRICHED_POSTINGS_CTE + """
+, typed_rows AS (
+    SELECT CASE WHEN job_work_from_home THEN 'Remote' WHEN NOT job_work_from_home THEN 'On-site' END AS work_type,
+           salary_year_avg AS v
+    FROM enriched WHERE job_work_from_home IS NOT NULL
+), q AS (
+    SELECT work_type, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3,
+           count(*) AS n
+    FROM typed_rows GROUP BY 1
+)
+SELECT q.work_type, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers, n
+FROM q JOIN typed_rows USING (work_type) GROUP BY q.work_type, q1, median, q3, n
+"""

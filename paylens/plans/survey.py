@@ -533,3 +533,14 @@ SELECT primary_role, respondents, median_salary,
 FROM g WHERE respondents >= 20
 QUALIFY rank <= 15
 """
+
+TOP_LANGUAGES_SQL = CLEAN_SURVEY_2025_CTE + """
+, items AS (
+    SELECT regexp_replace(unnest(string_split(LanguageHaveWorkedWith, ';')), '^\\s+|\\s+$', '', 'g') AS language
+    FROM clean WHERE LanguageHaveWorkedWith IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, language ASC) AS INTEGER) AS rank, language,
+       count(*) AS users
+FROM items GROUP BY language
+QUALIFY rank <= 30
+"""

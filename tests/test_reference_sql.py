@@ -38,6 +38,11 @@ CASES = {
     "company_size_trend_wide": (history.company_size_trend_wide_query, history.COMPANY_SIZE_TREND_WIDE_SQL),
     "pay_by_country": (postings.pay_by_country_query, postings.PAY_BY_COUNTRY_SQL),
     "top_paying_countries": (postings.top_paying_countries_query, postings.TOP_PAYING_COUNTRIES_SQL),
+    "pay_by_seniority": (postings.pay_by_seniority_query, postings.PAY_BY_SENIORITY_SQL),
+    "benchmark_gap_by_title_seniority": (postings.benchmark_gap_by_title_seniority_query,
+                                         postings.GAP_BY_TITLE_SENIORITY_SQL),
+    "pay_by_work_type": (postings.pay_by_work_type_query, postings.PAY_BY_WORK_TYPE_SQL),
+    "top_survey_languages": (survey.top_survey_languages_query, survey.TOP_LANGUAGES_SQL),
 }
 
 TABLES = ("postings", "wage_benchmark", "currency_rates", "survey_2025", "survey_2023", "salary_history",
