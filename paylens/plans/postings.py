@@ -710,3 +710,65 @@ SELECT q.work_type, q1, median, q3,
        count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers, n
 FROM q JOIN typed_rows USING (work_type) GROUP BY q.work_type, q1, median, q3, n
 """
+
+ROLE_BOX_STATS_SQL = ENRICHED_POSTINGS_CTE + """
+, top AS (
+    SELECT job_title_short FROM enriched WHERE job_title_short IS NOT NULL
+    GROUP BY 1 ORDER BY count(*) DESC, job_title_short LIMIT 8
+), rows_ AS (
+    SELECT job_title_short, salary_year_avg AS v FROM enriched WHERE job_title_short IN (SELECT * FROM top)
+), q AS (
+    SELECT job_title_short, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+           quantile_cont(v, 0.75) AS q3, count(*) AS n
+    FROM rows_ GROUP BY 1
+)
+SELECT q.job_title_short, q1, median, q3,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers, n
+FROM q JOIN rows_ USING (job_title_short) GROUP BY q.job_title_short, q1, median, q3, n
+"""
+
+
+def _histogram_sql(value: str, bins: int) -> str:
+    """Equal-width bins of ``value`` over the enriched adverts, as the histogram operator defines them."""
+    return ENRICHED_POSTINGS_CTE + f"""
+, vals AS (SELECT {value} AS v FROM enriched WHERE {value} IS NOT NULL AND NOT isnan({value})),
+b AS (
+    SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+           CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi,
+           count(*) AS n, avg(v) AS mean_v, quantile_cont(v, 0.5) AS median_v
+    FROM vals
+), grid AS (SELECT CAST(unnest(range(1, {bins} + 1)) AS INTEGER) AS bin, lo, hi, mean_v, median_v FROM b WHERE n > 0),
+c AS (
+    SELECT least(CAST(floor((v - lo) / ((hi - lo) / {bins})) AS INTEGER) + 1, {bins}) AS bin, count(*) AS cnt
+    FROM vals, b GROUP BY 1
+)
+"""
+
+
+SALARY_HISTOGRAM_SQL = _histogram_sql("salary_year_avg", 60) + """
+SELECT coalesce(cnt, 0) AS count, bin, lo + (bin - 1) * ((hi - lo) / 60) AS bin_low,
+       CASE WHEN bin = 60 THEN hi ELSE lo + bin * ((hi - lo) / 60) END AS bin_high
+FROM grid LEFT JOIN c USING (bin)
+"""
+
+GAP_HISTOGRAM_SQL = _histogram_sql("salary_gap", 50) + """
+SELECT coalesce(cnt, 0) AS count, bin, lo + (bin - 1) * ((hi - lo) / 50) AS bin_low,
+       CASE WHEN bin = 50 THEN hi ELSE lo + bin * ((hi - lo) / 50) END AS bin_high,
+       mean_v AS gap_mean, median_v AS gap_median
+FROM grid LEFT JOIN c USING (bin)
+"""
+
+FACET_VALUES_SQL = ENRICHED_POSTINGS_CTE + """
+SELECT 'job_title_short' AS facet, job_title_short AS value, count(*) AS postings
+FROM enriched WHERE job_title_short IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'job_country', job_country, count(*) FROM enriched WHERE job_country IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'seniority', seniority, count(*) FROM enriched WHERE seniority IS NOT NULL GROUP BY 2
+UNION ALL SELECT 'job_schedule_type', job_schedule_type, count(*) FROM enriched
+WHERE job_schedule_type IS NOT NULL GROUP BY 2
+"""
+
+UNFILTERED_POSTING_COUNT_SQL = ENRICHED_POSTINGS_CTE + """
+SELECT count(*) AS matches, count(*) AS total FROM enriched
+"""

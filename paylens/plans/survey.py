@@ -544,3 +544,15 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, language ASC) AS INTEGER)
 FROM items GROUP BY language
 QUALIFY rank <= 30
 """
+
+SURVEY_VALUE_COUNTS_SQL = """
+SELECT 'Employment' AS question, Employment AS answer, count(*) AS respondents
+FROM survey_2025 WHERE Employment IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT * FROM (
+    SELECT 'Currency', Currency, count(*) AS c FROM survey_2025 WHERE Currency IS NOT NULL
+    GROUP BY 2 ORDER BY c DESC, Currency LIMIT 10
+)
+UNION ALL
+SELECT 'JobSat', printf('%.1f', JobSat), count(*) FROM survey_2025 WHERE JobSat IS NOT NULL GROUP BY 2
+"""

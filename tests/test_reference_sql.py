@@ -43,6 +43,12 @@ CASES = {
                                          postings.GAP_BY_TITLE_SENIORITY_SQL),
     "pay_by_work_type": (postings.pay_by_work_type_query, postings.PAY_BY_WORK_TYPE_SQL),
     "top_survey_languages": (survey.top_survey_languages_query, survey.TOP_LANGUAGES_SQL),
+    "role_box_stats": (postings.role_box_stats_query, postings.ROLE_BOX_STATS_SQL),
+    "salary_histogram": (postings.salary_histogram_query, postings.SALARY_HISTOGRAM_SQL),
+    "salary_gap_histogram": (postings.salary_gap_histogram_query, postings.GAP_HISTOGRAM_SQL),
+    "posting_facet_values": (postings.posting_facet_values_query, postings.FACET_VALUES_SQL),
+    "filtered_posting_count": (postings.filtered_posting_count_query, postings.UNFILTERED_POSTING_COUNT_SQL),
+    "survey_value_counts": (survey.survey_value_counts_query, survey.SURVEY_VALUE_COUNTS_SQL),
 }
 
 TABLES = ("postings", "wage_benchmark", "currency_rates", "survey_2025", "survey_2023", "salary_history",
