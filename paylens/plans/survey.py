@@ -556,3 +556,60 @@ SELECT * FROM (
 UNION ALL
 SELECT 'JobSat', printf('%.1f', JobSat), count(*) FROM survey_2025 WHERE JobSat IS NOT NULL GROUP BY 2
 """
+
+# Modelling profiles of cleaned 2025 respondents, as survey_profiles builds them.
+SURVEY_PROFILES_CTE = CLEAN_SURVEY_2025_CTE + """
+, p0 AS (
+    SELECT *, regexp_replace(split_part(DevType, ';', 1), '^\\s+|\\s+$', '', 'g') AS primary_role FROM clean
+), roles AS (
+    SELECT primary_role FROM p0 GROUP BY 1 ORDER BY count(*) DESC, primary_role LIMIT 15
+), kept AS (
+    SELECT * FROM p0 WHERE primary_role IN (SELECT primary_role FROM roles)
+), countries AS (
+    SELECT Country FROM kept WHERE Country IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, Country LIMIT 20
+), profiles AS (
+    SELECT ResponseId, primary_role, Country,
+           CASE WHEN Country IN (SELECT Country FROM countries) THEN Country ELSE 'Other' END AS country_grp,
+           WorkExp,
+           CASE WHEN WorkExp <= 2 THEN '0-2' WHEN WorkExp <= 5 THEN '3-5' WHEN WorkExp <= 10 THEN '6-10'
+                WHEN WorkExp <= 20 THEN '11-20' ELSE '20+' END AS exp_band,
+           EdLevel,
+           CAST(CASE WHEN starts_with(EdLevel, 'Primary/elementary school') THEN 0
+                     WHEN starts_with(EdLevel, 'Secondary school') THEN 1
+                     WHEN starts_with(EdLevel, 'Bachelor''s degree') THEN 3
+                     WHEN starts_with(EdLevel, 'Master''s degree') THEN 4
+                     WHEN starts_with(EdLevel, 'Professional degree') THEN 5
+                     ELSE 2 END AS INTEGER) AS ed_ord,
+           CASE WHEN EdLevel IS NULL THEN 'Other'
+                WHEN contains(EdLevel, 'Bachelor') THEN 'Bachelor''s'
+                WHEN contains(EdLevel, 'Master') OR contains(EdLevel, 'Ph.D') OR contains(EdLevel, 'Professional')
+                     THEN 'Graduate+'
+                ELSE 'No Degree' END AS ed_level,
+           CompUSD, JobSat, LanguageHaveWorkedWith
+    FROM kept
+)
+"""
+
+SURVEY_PROFILES_SQL = SURVEY_PROFILES_CTE + "SELECT * FROM profiles"
+
+SALARY_RANGES_SQL = SURVEY_PROFILES_CTE + """
+SELECT primary_role AS role, country_grp AS country, exp_band, ed_level,
+       round_even(quantile_cont(CompUSD, 0.5), 0) AS median_salary,
+       round_even(quantile_cont(CompUSD, 0.25), 0) AS p25_salary,
+       round_even(quantile_cont(CompUSD, 0.75), 0) AS p75_salary, count(*) AS count
+FROM profiles GROUP BY 1, 2, 3, 4
+"""
+
+SALARY_RANGES_BY_ROLE_SQL = SURVEY_PROFILES_CTE + """
+SELECT primary_role AS role, 'All' AS country, 'All' AS exp_band, 'All' AS ed_level,
+       round_even(quantile_cont(CompUSD, 0.5), 0) AS median_salary,
+       round_even(quantile_cont(CompUSD, 0.25), 0) AS p25_salary,
+       round_even(quantile_cont(CompUSD, 0.75), 0) AS p75_salary, count(*) AS count
+FROM profiles GROUP BY 1
+"""
+
+PROFILE_DISTRIBUTION_SQL = SURVEY_PROFILES_CTE + """
+SELECT 'exp_band' AS dimension, exp_band AS value, count(*) AS respondents FROM profiles GROUP BY 2
+UNION ALL SELECT 'ed_level', ed_level, count(*) FROM profiles GROUP BY 2
+UNION ALL SELECT 'country_grp', country_grp, count(*) FROM profiles GROUP BY 2
+"""

@@ -49,6 +49,10 @@ CASES = {
     "posting_facet_values": (postings.posting_facet_values_query, postings.FACET_VALUES_SQL),
     "filtered_posting_count": (postings.filtered_posting_count_query, postings.UNFILTERED_POSTING_COUNT_SQL),
     "survey_value_counts": (survey.survey_value_counts_query, survey.SURVEY_VALUE_COUNTS_SQL),
+    "survey_profiles": (survey.survey_profiles_query, survey.SURVEY_PROFILES_SQL),
+    "salary_ranges": (survey.salary_ranges_query, survey.SALARY_RANGES_SQL),
+    "salary_ranges_by_role": (survey.salary_ranges_by_role_query, survey.SALARY_RANGES_BY_ROLE_SQL),
+    "survey_profile_distribution": (survey.survey_profile_distribution_query, survey.PROFILE_DISTRIBUTION_SQL),
 }
 
 TABLES = ("postings", "wage_benchmark", "currency_rates", "survey_2025", "survey_2023", "salary_history",
