@@ -267,3 +267,25 @@ def range_key_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_flag_premiums_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_flag_premiums(SV.load_profiles(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views under their names)
+# ---------------------------------------------------------------------------
+
+CAREER_ROLE_SATISFACTION_SQL = SV.SATISFACTION_BY_ROLE_SQL.replace(
+    "SELECT role, round_even(avg(JobSat), 2)", ", sat AS (\nSELECT role, round_even(avg(JobSat), 2)"
+) + """)
+SELECT q.request_id, q.role, s.mean_jobsat, s.median_jobsat, s.count_jobsat, s.role IS NOT NULL AS has_satisfaction
+FROM salary_requests q LEFT JOIN sat s ON q.role = s.role
+"""
+
+RANGE_KEY_COVERAGE_SQL = SV.SURVEY_PROFILES_CTE + """
+, a AS (SELECT DISTINCT primary_role AS role FROM profiles WHERE primary_role IS NOT NULL),
+r AS (SELECT DISTINCT role FROM salary_requests WHERE role IS NOT NULL),
+all_roles AS (SELECT role FROM a UNION SELECT role FROM r)
+SELECT role, role IN (SELECT role FROM a) AS in_ranges, role IN (SELECT role FROM a) AS in_fallback,
+       role IN (SELECT role FROM r) AS in_requests,
+       CASE WHEN role IN (SELECT role FROM a) THEN 'both' ELSE 'requests_only' END AS status
+FROM all_roles
+"""

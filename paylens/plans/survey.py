@@ -613,3 +613,39 @@ SELECT 'exp_band' AS dimension, exp_band AS value, count(*) AS respondents FROM
 UNION ALL SELECT 'ed_level', ed_level, count(*) FROM profiles GROUP BY 2
 UNION ALL SELECT 'country_grp', country_grp, count(*) FROM profiles GROUP BY 2
 """
+
+SURVEY_FLAG_PREMIUMS_SQL = SURVEY_PROFILES_CTE + """
+, items AS (
+    SELECT regexp_replace(unnest(string_split(LanguageHaveWorkedWith, ';')), '^\\s+|\\s+$', '', 'g') AS language
+    FROM profiles WHERE LanguageHaveWorkedWith IS NOT NULL
+), langs AS (
+    SELECT language FROM items GROUP BY 1 ORDER BY count(*) DESC, language LIMIT 30
+), total AS (SELECT count(*) AS n FROM profiles)
+SELECT l.language,
+       count(p.ResponseId) AS users,
+       100.0 * count(p.ResponseId) / max(total.n) AS pct,
+       coalesce(quantile_cont(p.CompUSD, 0.5), 0.0) AS median_salary
+FROM langs l CROSS JOIN total
+LEFT JOIN profiles p ON contains(p.LanguageHaveWorkedWith, l.language)
+GROUP BY l.language
+"""
+
+SURVEY_PAY_HISTOGRAMS_SQL = CLEAN_SURVEY_2025_CTE + """
+, vals AS (
+    SELECT 'so2025' AS source, CompUSD / 1000 AS v FROM clean
+    UNION ALL SELECT 'so2023', CompUSD / 1000 FROM (""" + CLEAN_SURVEY_2023_SQL + """)
+    UNION ALL SELECT 'history', salary_in_usd / 1000 FROM salary_history WHERE employment_type = 'FT'
+), v AS (SELECT * FROM vals WHERE v IS NOT NULL AND NOT isnan(v)),
+b AS (
+    SELECT source, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+           CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi
+    FROM v GROUP BY 1
+), grid AS (SELECT source, lo, hi, CAST(unnest(range(1, 41)) AS INTEGER) AS bin FROM b),
+c AS (
+    SELECT source, least(CAST(floor((v - lo) / ((hi - lo) / 40)) AS INTEGER) + 1, 40) AS bin, count(*) AS cnt
+    FROM v JOIN b USING (source) GROUP BY 1, 2
+)
+SELECT source, bin, lo + (bin - 1) * ((hi - lo) / 40) AS bin_low,
+       CASE WHEN bin = 40 THEN hi ELSE lo + bin * ((hi - lo) / 40) END AS bin_high, coalesce(cnt, 0) AS count
+FROM grid LEFT JOIN c USING (source, bin)
+"""

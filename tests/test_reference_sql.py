@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from paylens.plans import history, postings, survey
+from paylens.plans import history, lookups, postings, survey
 
 CASES = {
     "monthly_posting_volume": (postings.monthly_posting_volume_query, postings.MONTHLY_VOLUME_SQL),
@@ -53,6 +53,10 @@ CASES = {
     "salary_ranges": (survey.salary_ranges_query, survey.SALARY_RANGES_SQL),
     "salary_ranges_by_role": (survey.salary_ranges_by_role_query, survey.SALARY_RANGES_BY_ROLE_SQL),
     "survey_profile_distribution": (survey.survey_profile_distribution_query, survey.PROFILE_DISTRIBUTION_SQL),
+    "survey_flag_premiums": (lookups.survey_flag_premiums_query, survey.SURVEY_FLAG_PREMIUMS_SQL),
+    "survey_pay_histograms": (survey.survey_pay_histograms_query, survey.SURVEY_PAY_HISTOGRAMS_SQL),
+    "career_role_satisfaction": (lookups.career_role_satisfaction_query, lookups.CAREER_ROLE_SATISFACTION_SQL),
+    "range_key_coverage": (lookups.range_key_coverage_query, lookups.RANGE_KEY_COVERAGE_SQL),
 }
 
 TABLES = ("postings", "wage_benchmark", "currency_rates", "survey_2025", "survey_2023", "salary_history",
