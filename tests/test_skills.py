@@ -1,0 +1,109 @@
+"""Skill queries checked against Python's own list-literal parser.
+
+The cleaned adverts are rebuilt in pandas (salary present, inside the IQR
+fences of linear-interpolated quartiles), their skill lists parsed with
+``ast.literal_eval``, and the counts compared with the library's queries.
+"""
+
+from __future__ import annotations
+
+import ast
+import os
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from conftest import assert_same_rows
+from paylens import domain
+from paylens.functions import columns as C
+from paylens.plans import postings as PO
+
+
+def _literal_items(text):
+    """Items of a Python list literal of strings; anything else gives []."""
+    if text is None:
+        return []
+    try:
+        value = ast.literal_eval(text)
+    except (ValueError, SyntaxError, MemoryError, RecursionError):
+        return []
+    if isinstance(value, list) and all(isinstance(v, str) for v in value):
+        return value
+    return []
+
+
+@pytest.fixture(scope="module")
+def folder(data_root):
+    return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def clean_pd(folder):
+    raw = pd.read_parquet(os.path.join(folder, "postings.parquet"))
+    sal = raw[raw[PO.SALARY].notna()]
+    q1, q3 = np.quantile(sal[PO.SALARY], [0.25, 0.75])
+    lo, hi = q1 - domain.IQR_K * (q3 - q1), q3 + domain.IQR_K * (q3 - q1)
+    clean = sal[(sal[PO.SALARY] >= lo) & (sal[PO.SALARY] <= hi)].copy()
+    clean["items"] = [_literal_items(t) for t in clean["job_skills"]]
+    return clean
+
+
+def _ranked_counts(lists, k):
+    counts: dict[str, int] = {}
+    for items in lists:
+        for s in items:
+            counts[s] = counts.get(s, 0) + 1
+    return sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:k]
+
+
+def test_parse_skills_matches_literal_eval(spark):
+    # Made-up skill texts: quoting styles, commas and quotes inside items, empty and malformed lists.
+    texts = [
+        "['sql', 'power bi']", '["c++", "o\'reilly"]', "['a, b', 'c']", "[]", "['sql', 'python'",
+        "[sql, python]", None, "['x']", "['r', \"go\", 'sas']", "not a list",
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(C.parse_skills("t")).collect()]
+    assert got == [_literal_items(t) for t in texts]
+
+
+def test_top_posting_skills_matches_brute_force(spark, folder, clean_pd):
+    got = PO.top_posting_skills_query(spark, folder).collect()
+    top = _ranked_counts(clean_pd["items"], 20)
+    expected = [(i, s, n, 100.0 * n / len(clean_pd)) for i, (s, n) in enumerate(top, start=1)]
+    assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_skill_flag_stats_matches_brute_force(spark, folder, clean_pd):
+    got = PO.skill_flag_stats_query(spark, folder).collect()
+    expected = []
+    for skill, _ in _ranked_counts(clean_pd["items"], 20):
+        users = clean_pd[[skill in items for items in clean_pd["items"]]]
+        med = float(np.quantile(users[PO.SALARY], 0.5)) if len(users) else 0.0
+        expected.append((skill, len(users), 100.0 * len(users) / len(clean_pd), med))
+    assert_same_rows([tuple(r) for r in got], expected)
+
+
+@pytest.mark.parametrize("facets", [
+    PO.Facets(),
+    PO.Facets(titles=("Data Analyst", "Data Engineer"), remote_only=True),
+    PO.Facets(countries=("United States",), no_degree_only=True),
+    PO.Facets(titles=("No Such Title",)),
+])
+def test_filtered_top_skills_and_count(spark, folder, clean_pd, facets):
+    keep = pd.Series(True, index=clean_pd.index)
+    for col, values in (("job_title_short", facets.titles), ("job_country", facets.countries),
+                        ("job_schedule_type", facets.schedules)):
+        if values:
+            keep &= clean_pd[col].isin(values)
+    if facets.remote_only:
+        keep &= clean_pd["job_work_from_home"].fillna(False).astype(bool)
+    if facets.no_degree_only:
+        keep &= clean_pd["job_no_degree_mention"].fillna(False).astype(bool)
+    kept = clean_pd[keep]
+    top = PO.filtered_top_skills_query(spark, folder, facets).collect()
+    expected = [(i, s, n) for i, (s, n) in enumerate(_ranked_counts(kept["items"], 10), start=1)]
+    assert_same_rows([tuple(r) for r in top], expected)
+    count = PO.filtered_posting_count_query(spark, folder, facets).collect()
+    assert [tuple(r) for r in count] == [(len(kept), len(clean_pd))]
