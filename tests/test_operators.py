@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paylens.operators import quantiles as Q
 from paylens.operators import stats as ST
+from paylens.operators import summaries as S
 
 
 def _skewed(spark, seed=3, n=600):
@@ -116,3 +117,25 @@ def test_t_test_degenerate_rows_give_null(spark):
     df = spark.createDataFrame([("one", 1.0), ("flat", 2.0), ("flat", 2.0)], "k string, v double")
     rows = {r["k"]: r for r in ST.t_test_one_sample(df, "v", 0.0, keys=["k"]).collect()}
     assert rows["one"]["t_statistic"] is None and rows["flat"]["p_value"] is None
+
+
+def test_density_matches_numpy_kernel_sum(spark):
+    df, pdf = _skewed(spark)
+    got = S.density(df, "v", points=50, bins_for_scale=20, name="x").orderBy("point").collect()
+    v = pdf["v"].dropna().to_numpy()
+    n, s = len(v), v.std(ddof=1)
+    h = s * n ** -0.2
+    grid = v.min() + np.arange(50) * (v.max() - v.min()) / 49
+    dens = np.exp(-0.5 * ((grid[:, None] - v[None, :]) / h) ** 2).sum(axis=1) / (n * h * math.sqrt(2 * math.pi))
+    assert [r["point"] for r in got] == list(range(1, 51))
+    for r, x, d in zip(got, grid, dens):
+        assert math.isclose(r["x"], x, rel_tol=1e-12, abs_tol=1e-9)
+        assert math.isclose(r["density"], d, rel_tol=1e-9)
+        assert math.isclose(r["scaled"], d * n * (v.max() - v.min()) / 20, rel_tol=1e-9)
+
+
+def test_density_needs_spread(spark):
+    # Made-up constant and single-value columns: no bandwidth, so no rows.
+    const = spark.createDataFrame([(3.0,)] * 5, "v double")
+    single = spark.createDataFrame([(3.0,), (None,)], "v double")
+    assert S.density(const, "v").count() == 0 and S.density(single, "v").count() == 0

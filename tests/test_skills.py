@@ -107,3 +107,20 @@ def test_filtered_top_skills_and_count(spark, folder, clean_pd, facets):
     assert_same_rows([tuple(r) for r in top], expected)
     count = PO.filtered_posting_count_query(spark, folder, facets).collect()
     assert [tuple(r) for r in count] == [(len(kept), len(clean_pd))]
+
+
+def test_enrichment_coverage_matches_brute_force(spark, folder, clean_pd):
+    got = PO.posting_enrichment_coverage_query(spark, folder).collect()
+    bench = pd.read_parquet(os.path.join(folder, "wage_benchmark.parquet")).sort_values("row_no")
+    first = bench.drop_duplicates("OCC_CODE", keep="first").set_index("OCC_CODE")["A_MEAN"]
+    wage = pd.to_numeric(first.str.strip(), errors="coerce")
+    code = clean_pd["job_title_short"].map(domain.TITLE_TO_OCC)
+    a_mean = code.map(wage)
+    gap = (clean_pd[PO.SALARY] - a_mean).dropna()
+    rows = len(clean_pd)
+    with_skills = int(sum(len(i) > 0 for i in clean_pd["items"]))
+    mapped, matched = int(code.notna().sum()), int(a_mean.notna().sum())
+    expected = [(rows, with_skills, mapped, matched, 100.0 * with_skills / rows, 100.0 * mapped / rows,
+                 100.0 * matched / rows, float(gap.mean()) if len(gap) else None,
+                 float(np.quantile(gap, 0.5)) if len(gap) else None)]
+    assert_same_rows([tuple(r) for r in got], expected)
