@@ -124,3 +124,61 @@ def test_enrichment_coverage_matches_brute_force(spark, folder, clean_pd):
                  100.0 * matched / rows, float(gap.mean()) if len(gap) else None,
                  float(np.quantile(gap, 0.5)) if len(gap) else None)]
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def _seniority(title):
+    t = (title or "").lower()
+    if title is not None and any(w in t for w in ("senior", "lead", "principal", "sr.")):
+        return "Senior"
+    if title is not None and any(w in t for w in ("junior", "jr.", "jr ", "entry")):
+        return "Junior"
+    return "Mid"
+
+
+def _kept(clean_pd, facets):
+    df = clean_pd.assign(seniority=[_seniority(t) for t in clean_pd["job_title"]])
+    keep = pd.Series(True, index=df.index)
+    for col, values in (("job_title_short", facets.titles), ("job_country", facets.countries),
+                        ("seniority", facets.levels), ("job_schedule_type", facets.schedules)):
+        if values:
+            keep &= df[col].isin(values)
+    if facets.remote_only:
+        keep &= df["job_work_from_home"].fillna(False).astype(bool)
+    return df[keep]
+
+
+@pytest.mark.parametrize("facets", [
+    PO.Facets(),
+    PO.Facets(titles=("Data Scientist",), levels=("Senior",)),
+    PO.Facets(countries=("Germany",), remote_only=True),
+])
+def test_posting_preview_follows_file_order(spark, folder, clean_pd, facets):
+    got = PO.posting_preview_query(spark, folder, facets).collect()
+    first = _kept(clean_pd, facets).head(10)
+    expected = [
+        (i, r.job_title, r.company_name, r.job_country, r.seniority, f"${r.salary_year_avg:,.0f}")
+        for i, r in enumerate(first.itertuples(), start=1)
+    ]
+    assert [tuple(r) for r in got] == expected
+
+
+@pytest.mark.parametrize("facets", [
+    PO.Facets(),
+    PO.Facets(titles=("Data Scientist",), levels=("Senior",)),
+    PO.Facets(titles=("No Such Title",)),
+])
+def test_filtered_salary_histogram_matches_numpy(spark, folder, clean_pd, facets):
+    got = PO.filtered_salary_histogram_query(spark, folder, facets).orderBy("bin").collect()
+    v = _kept(clean_pd, facets)[PO.SALARY].to_numpy()
+    if len(v) <= 5:
+        assert got == []
+        return
+    bins = min(max(len(v) // 20, 10), 40)
+    lo, hi = (v.min(), v.max()) if v.min() < v.max() else (v.min() - 0.5, v.max() + 0.5)
+    w = (hi - lo) / bins
+    idx = np.minimum(np.floor((v - lo) / w).astype(int) + 1, bins)
+    expected = [
+        (b, lo + (b - 1) * w, hi if b == bins else lo + b * w, int((idx == b).sum()), len(v))
+        for b in range(1, bins + 1)
+    ]
+    assert_same_rows([tuple(r) for r in got], expected)
