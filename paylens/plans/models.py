@@ -42,6 +42,19 @@ def boosted(trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH, rate: float
                         featureSubsetStrategy=feature_share, seed=SEED, maxBins=32)
 
 
+def spread_for_fitting(df: DataFrame) -> DataFrame:
+    """At least one partition per core before an iterative fit; a wider input is left as it is.
+
+    Tree and boosting fits run many passes over their persisted input, each
+    with one task per partition.  A small cleaned table can come out of the
+    scan in fewer partitions than the cluster has cores, leaving them idle in
+    every pass; one round-robin shuffle of the (already filtered and encoded)
+    rows spreads it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 @dataclass
 class PostingData:
     vocab: FT.PostingVocabulary
@@ -53,7 +66,7 @@ def posting_data(spark: SparkSession, data_dir: str) -> PostingData:
     enriched = load_enriched(spark, data_dir)
     vocab = FT.fit_posting_vocabulary(enriched)
     encoded = FT.encode_postings(enriched, vocab).withColumn("is_test", FT.split_flag(F.col("job_id"), SEED))
-    encoded = encoded.persist()
+    encoded = spread_for_fitting(encoded).persist()
     return PostingData(vocab, encoded.where(~F.col("is_test")), encoded.where(F.col("is_test")))
 
 
@@ -211,7 +224,7 @@ def seniority_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = F.array(*vocab.expressions())
     rows = enriched.select("job_id", "seniority", flags.alias("__flags"))
     rows = rows.withColumn("features", array_to_vector(F.array(*[F.col("__flags")[i] for i in keep])))
-    split = FT.stratified_test_flag(rows, "seniority", F.col("job_id"), SEED).persist()
+    split = spread_for_fitting(FT.stratified_test_flag(rows, "seniority", F.col("job_id"), SEED)).persist()
     indexer = StringIndexer(inputCol="seniority", outputCol="label", stringOrderType="alphabetAsc").fit(split)
     train = indexer.transform(split.where(~F.col("is_test")))
     test = indexer.transform(split.where(F.col("is_test")))
@@ -230,7 +243,7 @@ def survey_model(spark: SparkSession, data_dir: str):
     profiles = SV.load_profiles(spark, data_dir)
     vocab = FT.fit_survey_vocabulary(profiles)
     rows = profiles.select("ResponseId", F.col(SV.PAY).alias("label"), vocab.vector().alias("features"))
-    rows = rows.withColumn("is_test", FT.split_flag(F.col("ResponseId"), SEED)).persist()
+    rows = spread_for_fitting(rows.withColumn("is_test", FT.split_flag(F.col("ResponseId"), SEED))).persist()
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     model = boosted(SURVEY_TREES, BOOSTED_DEPTH, SURVEY_RATE, SURVEY_SAMPLING, str(SURVEY_SAMPLING)).fit(train)
     return vocab, model, train, test

@@ -54,7 +54,7 @@ def run_postings_study(spark: SparkSession, data_dir: str, store: StageStore | N
     counts.append(("encode_posting_features", features.count()))
 
     encoded = FT.encode_postings(enriched, vocab).withColumn("is_test", FT.split_flag(F.col("job_id"), MO.SEED))
-    encoded = encoded.persist()
+    encoded = MO.spread_for_fitting(encoded).persist()
     data = MO.PostingData(vocab, encoded.where(~F.col("is_test")), encoded.where(F.col("is_test")))
     fitted = MO.fit_regressors(data)
     comparison, _ = MO.compare_models(data, fitted)
