@@ -1,8 +1,10 @@
-"""Skill queries checked against Python's own list-literal parser.
+"""Advert queries checked against brute-force pandas versions.
 
 The cleaned adverts are rebuilt in pandas (salary present, inside the IQR
-fences of linear-interpolated quartiles), their skill lists parsed with
-``ast.literal_eval``, and the counts compared with the library's queries.
+fences of linear-interpolated quartiles) and their skill lists parsed with
+Python's own ``ast.literal_eval``; skill counts, facets, previews,
+histograms, coverage, approximate quartiles and per-title t tests are then
+compared with the library's queries.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from conftest import assert_same_rows
 from paylens import domain
 from paylens.functions import columns as C
 from paylens.plans import postings as PO
+from paylens.plans import significance as SG
+from paylens.plans import survey as SV
 
 
 def _literal_items(text):
@@ -182,3 +186,54 @@ def test_filtered_salary_histogram_matches_numpy(spark, folder, clean_pd, facets
         for b in range(1, bins + 1)
     ]
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def _rank_ok(values: np.ndarray, q: float, p: float) -> bool:
+    """q is a value of the group whose 1-based rank span meets p*n within max(0.01*n, 1)."""
+    n = len(values)
+    below, ties = int((values < q).sum()), int((values == q).sum())
+    slack = max(0.01 * n, 1.0)
+    return ties > 0 and below + 1 <= p * n + slack and below + ties >= p * n - slack
+
+
+def test_approx_title_pay_quantiles_within_rank_error(spark, folder, clean_pd):
+    got = PO.approx_title_pay_quantiles_query(spark, folder).collect()
+    groups = clean_pd.dropna(subset=["job_title_short", "job_country"]).groupby(["job_title_short", "job_country"])
+    sizes = groups.size()
+    assert len(got) == len(sizes)
+    for r in got:
+        values = groups.get_group((r["job_title_short"], r["job_country"]))[PO.SALARY].to_numpy()
+        assert r["n"] == len(values)
+        for name, p in (("p25", 0.25), ("median", 0.5), ("p75", 0.75)):
+            assert _rank_ok(values, r[name], p), (r, name)
+
+
+def test_approx_salary_ranges_within_rank_error(spark, folder):
+    got = SV.approx_salary_ranges_query(spark, folder).collect()
+    profiles = SV.load_profiles(spark, folder).toPandas()
+    groups = profiles.groupby(["primary_role", "country_grp", "exp_band", "ed_level"])
+    assert len(got) == groups.ngroups
+    for r in got:
+        values = groups.get_group((r["role"], r["country"], r["exp_band"], r["ed_level"]))[SV.PAY].to_numpy()
+        assert r["count"] == len(values)
+        for name, p in (("p25_salary", 0.25), ("median_salary", 0.5), ("p75_salary", 0.75)):
+            assert _rank_ok(values, r[name], p), (r, name)
+
+
+def test_gap_tests_by_title_match_pandas(spark, folder, clean_pd):
+    got = {r["job_title_short"]: r for r in SG.benchmark_gap_tests_by_title_query(spark, folder).collect()}
+    bench = pd.read_parquet(os.path.join(folder, "wage_benchmark.parquet")).sort_values("row_no")
+    first = bench.drop_duplicates("OCC_CODE", keep="first").set_index("OCC_CODE")["A_MEAN"]
+    wage = pd.to_numeric(first.str.strip(), errors="coerce")
+    gap = clean_pd[PO.SALARY] - clean_pd["job_title_short"].map(domain.TITLE_TO_OCC).map(wage)
+    rows = clean_pd.assign(gap=gap).dropna(subset=["gap"])
+    assert set(got) == set(rows["job_title_short"].dropna())
+    for title, g in rows.groupby("job_title_short"):
+        r, v = got[title], g["gap"].to_numpy()
+        assert r["n"] == len(v) and np.isclose(r["mean_gap"], v.mean(), rtol=1e-9)
+        s = v.std(ddof=1) if len(v) > 1 else 0.0
+        if len(v) < 2 or s == 0:
+            assert r["t_statistic"] is None and r["p_value"] is None and r["significant"] is False
+        else:
+            assert np.isclose(r["t_statistic"], v.mean() / (s / np.sqrt(len(v))), rtol=1e-9)
+            assert 0.0 <= r["p_value"] <= 1.0 and r["significant"] == (r["p_value"] < 0.05)
