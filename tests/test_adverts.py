@@ -237,3 +237,30 @@ def test_gap_tests_by_title_match_pandas(spark, folder, clean_pd):
         else:
             assert np.isclose(r["t_statistic"], v.mean() / (s / np.sqrt(len(v))), rtol=1e-9)
             assert 0.0 <= r["p_value"] <= 1.0 and r["significant"] == (r["p_value"] < 0.05)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_postings_column_profile_matches_pandas(spark, data_root, name):
+    path = os.path.join(data_root, name)
+    got = PO.postings_column_profile_query(spark, path).collect()
+    raw = pd.read_parquet(os.path.join(path, "postings.parquet"))
+    spark_types = {f.name: f.dataType.simpleString() for f in spark.read.parquet(os.path.join(path, "postings.parquet")).schema}
+    expected = [
+        (i, c, spark_types[c], len(raw), int(raw[c].isna().sum()), 100.0 * raw[c].isna().sum() / len(raw))
+        for i, c in enumerate(raw.columns, start=1)
+    ]
+    assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_survey_column_profile_matches_pandas(spark, folder):
+    got = SV.survey_column_profile_query(spark, folder).collect()
+    expected = []
+    for source, table, cols in (("2025", "survey_2025", SV.PROFILE_2025), ("2023", "survey_2023", SV.PROFILE_2023)):
+        raw = pd.read_parquet(os.path.join(folder, f"{table}.parquet"))
+        for c in cols:
+            if c in raw.columns:
+                miss = int(raw[c].isna().sum())
+                expected.append((source, c, True, len(raw), miss, 100.0 * miss / len(raw)))
+            else:
+                expected.append((source, c, False, len(raw), None, None))
+    assert_same_rows([tuple(r) for r in got], expected)
