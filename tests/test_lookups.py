@@ -152,3 +152,33 @@ def test_skill_explorer_matches_brute_force(spark, folder):
                 sat_u, sat_o, sd, bool(sd is not None and abs(sd) >= 0.2),
             ))
     assert_same_rows([tuple(r) for r in got], expected)
+
+
+def test_range_table_checks_count_each_violation(spark):
+    # Made-up range rows: a repeated key, disordered quartiles, a zero count and a role without fallback.
+    cols = "role string, country string, exp_band string, ed_level string, " \
+           "median_salary double, p25_salary double, p75_salary double, count bigint"
+    ranges = spark.createDataFrame([
+        ("a", "X", "0-2", "Other", 10.0, 5.0, 20.0, 40),
+        ("a", "X", "0-2", "Other", 10.0, 5.0, 20.0, 40),
+        ("a", "Y", "3-5", "Other", 10.0, 12.0, 20.0, 3),
+        ("b", "X", "0-2", "Other", 10.0, 5.0, None, 0),
+        ("c", "X", "0-2", "Other", 10.0, 5.0, 20.0, 50),
+    ], cols)
+    by_role = spark.createDataFrame([
+        ("a", "All", "All", "All", 10.0, 5.0, 20.0, 83),
+        ("c", "All", "All", "All", 30.0, 5.0, 20.0, 50),
+    ], cols)
+    got = {(r["table_name"], r["check"]): (r["violations"], r["passed"])
+           for r in SV.range_table_checks(ranges, by_role).collect()}
+    assert got == {
+        ("salary_ranges", "unique_key"): (1, False),
+        ("salary_ranges", "quartile_order"): (2, False),
+        ("salary_ranges", "positive_count"): (1, False),
+        ("salary_ranges", "low_sample"): (2, True),
+        ("salary_ranges", "fallback_missing"): (1, False),
+        ("salary_ranges_by_role", "unique_key"): (0, True),
+        ("salary_ranges_by_role", "quartile_order"): (1, False),
+        ("salary_ranges_by_role", "positive_count"): (0, True),
+        ("salary_ranges_by_role", "low_sample"): (0, True),
+    }
