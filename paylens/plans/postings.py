@@ -60,9 +60,14 @@ def iqr_bounds(df: DataFrame, value: str, k: float = domain.IQR_K) -> tuple[floa
     return (row[0]["lo"], row[0]["hi"]) if row else (None, None)
 
 
-def iqr_filter(df: DataFrame, value: str, k: float = domain.IQR_K) -> DataFrame:
-    """Keep rows with ``value`` inside the IQR fences, bounds inclusive; fences computed once."""
-    lo, hi = iqr_bounds(df, value, k)
+def iqr_filter(
+    df: DataFrame, value: str, k: float = domain.IQR_K, fences: tuple[float | None, float | None] | None = None
+) -> DataFrame:
+    """Keep rows with ``value`` inside the IQR fences, bounds inclusive.
+
+    The fences are computed once, unless the caller already has them.
+    """
+    lo, hi = fences if fences is not None else iqr_bounds(df, value, k)
     if lo is None:
         return df.where(F.lit(False))
     return df.where(F.col(value).between(F.lit(lo), F.lit(hi)))
@@ -80,19 +85,25 @@ def add_posting_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_postings(raw: DataFrame) -> DataFrame:
+def salary_fences(raw: DataFrame) -> tuple[float | None, float | None]:
+    """The IQR fences of advertised salary over the salaried adverts (repeated rows counted)."""
+    return iqr_bounds(raw.where(_has_salary()), SALARY)
+
+
+def clean_postings(raw: DataFrame, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
     """Salaried adverts inside the IQR fences, with posted_at, seniority and skills_list.
 
     Rows without salary go first, then the fences are taken over the salaried
-    rows (repeated rows counted).  Extra input columns pass through.
+    rows (repeated rows counted), unless ``fences`` from :func:`salary_fences`
+    are given.  Extra input columns pass through.
     """
     salaried = raw.where(_has_salary())
-    return add_posting_fields(iqr_filter(salaried, SALARY))
+    return add_posting_fields(iqr_filter(salaried, SALARY, fences=fences))
 
 
-def posting_attrition(raw: DataFrame) -> DataFrame:
+def posting_attrition(raw: DataFrame, fences: tuple[float | None, float | None] | None = None) -> DataFrame:
     """Adverts left after each cleaning filter: raw, salary present, inside the IQR fences."""
-    lo, hi = iqr_bounds(raw.where(_has_salary()), SALARY)
+    lo, hi = fences if fences is not None else salary_fences(raw)
     inside = F.col(SALARY).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False)
     steps = [
         ("raw", F.lit(True)),
@@ -464,8 +475,9 @@ def clean_postings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the adverts, store the cleaned table and its attrition, return the stored table."""
     raw = load_postings(spark, data_dir)
     store = StageStore(spark)
-    store.write("posting_attrition", posting_attrition(raw))
-    return store.write_read("jobs_clean", clean_postings(raw).select(*CLEAN_COLUMNS))
+    fences = salary_fences(raw)
+    store.write("posting_attrition", posting_attrition(raw, fences))
+    return store.write_read("jobs_clean", clean_postings(raw, fences).select(*CLEAN_COLUMNS))
 
 
 def posting_attrition_query(spark: SparkSession, data_dir: str) -> DataFrame:
