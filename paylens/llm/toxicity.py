@@ -129,7 +129,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
         return pd.DataFrame({"place": list(weights), "weight": list(weights.values())})
 
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("place", F.xxhash64("doc_id"))
-    fitted = sample.groupBy(F.lit(0)).applyInPandas(fit, "place long, weight double")
+    fitted = sample.groupBy().applyInPandas(fit, "place long, weight double")
     return ToxicityModel({row.place: row.weight for row in fitted.collect()})
 
 
