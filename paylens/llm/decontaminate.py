@@ -53,7 +53,8 @@ def document_counts(docs: DataFrame, vocabulary: set[str], text_col: str) -> tup
             for text in batch["text"]:
                 if text:
                     counts.update(known & set(WORD.findall(text.lower())))
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     sums = docs.select(F.col(text_col).alias("text")).mapInPandas(counted, "word string, n long")
     counts = {row.word: row.n for row in sums.groupBy("word").agg(F.sum("n").alias("n")).collect()}
@@ -79,7 +80,8 @@ def latent_terms(items: DataFrame, terms: np.ndarray, idf: np.ndarray, rank: int
                 for places, values in passage_vectors(np.split(words, offsets[1:-1]), *facts.value):
                     product[places] += np.outer(values, values @ shared.value[places])
             used = np.flatnonzero(product.any(axis=1))
-            yield pd.DataFrame({"place": used, "part": list(product[used])})
+            if len(used):
+                yield pd.DataFrame({"place": used, "part": list(product[used])})
 
         parts = items.select("text").mapInPandas(multiplied, "place long, part array<double>")
         sums = parts.select("place", F.posexplode("part").alias("k", "x")).groupBy("place", "k").agg(F.sum("x").alias("x"))
