@@ -12,9 +12,8 @@ import base64
 import os
 import re
 import unicodedata
-from collections.abc import Callable
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import accumulate
 from struct import pack
 
 import numpy as np
@@ -40,8 +39,8 @@ NEW_NUMBERS = (
 #: White space as Unicode defines it; Python's ``\s`` has four control characters more.
 SPACES = "\t\n\x0b\x0c\r \x85\xa0                　"
 RARE_SPACES = SPACES.replace("\n", "").replace(" ", "")
-#: Longest piece of text whose ids are kept, and how many are kept per Python worker.
-CACHED_LENGTH, CACHED_PIECES = 40, 500_000
+#: Texts encoded together, words and parts kept per Python worker, and the longest part kept.
+TEXTS, KEPT, KEPT_LENGTH = 200, 500_000, 60
 
 
 def category_ranges(initial: str, last: int) -> str:
@@ -73,104 +72,133 @@ def split_words(text: str) -> list[str]:
     return split_pattern(0xFFFF if max(text) <= "￿" else 0x10FFFF).findall(text)
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: the lowest-ranked adjacent pair merges first, the leftmost of equals.
+def merge_words(words: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
+    """Token ids of each word, packed: the lowest-ranked adjacent pair merges first, the leftmost of equals.
 
-    Waiting pairs lie in one bucket per rank. ``groups`` has a bit for each group of 256 ranks in use and
-    ``used[group]`` a bit for each rank, so two find-first-set steps give the lowest rank.
+    All words lie in one linked list, with no pair across their edges. Waiting pairs lie in one bucket per rank.
+    ``groups`` has a bit for each group of 256 ranks in use and ``used[group]`` a bit for each rank, so two
+    find-first-set steps give the lowest rank, and its bucket is worked off from left to right.
     """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    end = list(range(1, size + 1))  # where the token that starts here ends; 0: no token starts here
+    data, size, find = b"".join(words), sum(map(len, words)), ranks.get
+    edge = bytearray(size + 1)  # 1 where a word starts or ends
+    edge[0] = 1
+    for stop in accumulate(map(len, words)):
+        edge[stop] = 1
+    end = list(range(1, size + 1))  # where the token that starts here ends
     before = list(range(-1, size))  # start of the token before the one that starts here
-    find = ranks.get
+    # Rank of the pair of tokens that starts here, or -1.
+    waiting = [-1 if edge[i + 1] else find(data[i : i + 2], -1) for i in range(size)]
     buckets: dict[int, list[int]] = {}
     used: dict[int, int] = {}
     groups = 0
-    created = [(find(piece[i : i + 2]), i) for i in range(size - 1)]
+    created = [i for i, rank in enumerate(waiting) if rank >= 0]
     while True:
-        for rank, start in created:
-            if rank is not None:
-                if rank in buckets:
-                    heappush(buckets[rank], start)
-                else:
-                    buckets[rank] = [start]
-                    group = rank >> 8
-                    used[group] = used.get(group, 0) | 1 << (rank & 255)
-                    groups |= 1 << group
+        for start in created:
+            rank = waiting[start]
+            if rank < 0:
+                continue  # merged away in the meantime
+            bucket = buckets.get(rank)
+            if bucket:
+                bucket.append(start)
+            else:
+                buckets[rank] = [start]
+                group = rank >> 8
+                used[group] = used.get(group, 0) | 1 << (rank & 255)
+                groups |= 1 << group
         if not groups:
             break
         group = (groups & -groups).bit_length() - 1
         word = used[group]
-        rank = group << 8 | (word & -word).bit_length() - 1
-        bucket = buckets[rank]
-        start = heappop(bucket)
-        if not bucket:
-            del buckets[rank]
-            used[group] = word = word & (word - 1)
-            if not word:
-                groups &= groups - 1
-        created = ()
-        middle = end[start]
-        if not middle or middle == size or find(piece[start : end[middle]]) != rank:
-            continue  # stale: one of the two tokens has been merged since
-        stop = end[start] = end[middle]
-        end[middle] = 0
-        if stop < size:
-            before[stop] = start
-            created = ((find(piece[start : end[stop]]), start),)
-        if start:
-            left = before[start]
-            created += ((find(piece[left:stop]), left),)
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : end[start]]])
-        start = end[start]
-    return ids
-
-
-class Kept(dict):
-    """Results of a function, kept for short texts; when full it starts anew."""
-
-    def __init__(self, function: Callable[[str], bytes]) -> None:
-        super().__init__()
-        self.function = function
-
-    def __missing__(self, text: str) -> bytes:
-        result = self.function(text)
-        if len(text) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[text] = result
-        return result
+        lowest = group << 8 | (word & -word).bit_length() - 1
+        bucket = buckets.pop(lowest)
+        used[group] = word = word & (word - 1)
+        if not word:
+            groups &= groups - 1
+        bucket.sort(reverse=True)
+        created = []
+        lower = False
+        while bucket and not lower:
+            start = bucket.pop()
+            if waiting[start] != lowest:
+                continue  # stale: one of the two tokens has been merged since
+            middle = end[start]
+            stop = end[start] = end[middle]
+            waiting[middle] = waiting[start] = -1
+            if not edge[stop]:
+                before[stop] = start
+                rank = find(data[start : end[stop]])
+                if rank is not None:
+                    waiting[start] = rank
+                    created.append(start)
+                    lower = rank < lowest
+            if not edge[start]:
+                left = before[start]
+                rank = find(data[left:stop])
+                if rank is None:
+                    waiting[left] = -1
+                else:
+                    waiting[left] = rank
+                    created.append(left)
+                    lower = lower or rank < lowest
+        created += [start for start in bucket if waiting[start] == lowest]  # a lower rank has come up first
+    packed, start = [], 0
+    for word in words:
+        ids, stop = [], start + len(word)
+        while start < stop:
+            ids.append(ranks[data[start : end[start]]])
+            start = end[start]
+        packed.append(pack(f"<{len(ids)}I", *ids))
+    return packed
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary."""
+    """Encoder and decoder for one vocabulary; keeps the ids of words it has seen."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.words = Kept(self.encode_word)
-        self.parts = Kept(lambda part: self.encode_words(" " + part))
-
-    def encode_word(self, word: str) -> bytes:
-        ids = merge_bytes(word.encode("utf-8", "replace"), self.ranks)
-        return pack(f"<{len(ids)}I", *ids)
-
-    def encode_words(self, text: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, split_words(text)))
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text as packed little-endian 32-bit integers; NULL is the empty text."""
-        if not text:
-            return b""
-        if "  " in text or " \n" in text or text[-1] == " " or any(map(text.__contains__, RARE_SPACES)):
-            return self.encode_words(text)
-        # Outside runs of white space, a space always starts a piece: the parts between spaces are independent.
-        first, *parts = text.split(" ")
-        return (self.encode_words(first) if first else b"") + b"".join(map(self.parts.__getitem__, parts))
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}  # by what follows a space, up to the next space
+
+    def learn(self, words: set[str]) -> None:
+        """Adds the ids of words that are not kept yet."""
+        whole, rest = {}, []
+        for word in words.difference(self.words):
+            data = word.encode("utf-8", "replace")
+            if data in self.ranks:
+                whole[word] = pack("<I", self.ranks[data])
+            else:
+                rest.append((word, data))
+        self.words.update(whole)
+        self.words.update(zip((word for word, _ in rest), merge_words([data for _, data in rest], self.ranks)))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts as packed little-endian 32-bit integers; NULL is the empty text."""
+        for kept in (self.words, self.parts):
+            if len(kept) > KEPT:
+                kept.clear()
+        heads, tails = [], []
+        for text in texts:
+            if not text:
+                head, tail = [], []
+            elif "  " in text or " \n" in text or text[-1] == " " or any(map(text.__contains__, RARE_SPACES)):
+                head, tail = split_words(text), []
+            else:
+                # Outside runs of white space, a space always starts a piece: what lies between spaces is independent.
+                first, *tail = text.split(" ")
+                head = split_words(first) if first else []
+            heads.append(head)
+            tails.append(tail)
+        divided = {part: split_words(" " + part) for part in set().union(*tails).difference(self.parts)}
+        self.learn(set().union(*heads, *divided.values()))
+        find = self.words.__getitem__
+        self.parts.update((part, b"".join(map(find, words))) for part, words in divided.items())
+        find_part = self.parts.__getitem__
+        packed = [b"".join(map(find, head)) + b"".join(map(find_part, tail)) for head, tail in zip(heads, tails)]
+        for kept in (self.words, self.parts):
+            for long in [text for text in divided if len(text) > KEPT_LENGTH]:
+                kept.pop(long, None)
+        return packed
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -201,7 +229,7 @@ def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_col: str =
     @F.pandas_udf("token_ids binary, decoded binary")
     def coded(texts: pd.Series) -> pd.DataFrame:
         bpe = codec(vocabulary)
-        ids = [bpe.encode(text) for text in texts]
+        ids = [packed for i in range(0, len(texts), TEXTS) for packed in bpe.encode(texts.iloc[i : i + TEXTS].tolist())]
         return pd.DataFrame({"token_ids": ids, "decoded": [bpe.decode(x) for x in ids]})
 
     kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("token_ids", "decoded")]
