@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import WORD, drop_ids, hashed_words, read_corpus
+from paylens.llm.common import WORD, drop_ids, read_corpus
 
 #: Dimensions of the latent space, and rounds of subspace iteration.
 RANK, ROUNDS = 64, 3
@@ -31,18 +32,26 @@ COSINE = 0.3
 SURE_SHARE, LEAST_SHARE = 0.8, 0.6
 
 
-def passage_vectors(words: list[np.ndarray], terms: np.ndarray, idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Sparse TF-IDF vectors of unit length: term places and values for each passage's word hashes."""
+def word_places(texts: list[str | None], vocabulary: dict[str, int]) -> list[np.ndarray]:
+    """Each text's words as places in the vocabulary; words outside it get the place after the last."""
+    places = []
+    for text in texts:
+        words = WORD.findall(text.lower()) if text else []
+        places.append(np.fromiter(map(vocabulary.get, words, repeat(len(vocabulary))), np.int64, len(words)))
+    return places
+
+
+def passage_vectors(passages: list[np.ndarray], idf: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sparse TF-IDF vectors of unit length: places in the vocabulary and values."""
     vectors = []
-    for passage in words:
-        distinct, counts = np.unique(passage, return_counts=True)
-        places = np.searchsorted(terms, distinct)
+    for passage in passages:
+        places, counts = np.unique(passage, return_counts=True)
         values = (1 + np.log(counts)) * idf[places]
         vectors.append((places, values / max(np.linalg.norm(values), 1e-12)))
     return vectors
 
 
-def document_counts(docs: DataFrame, vocabulary: set[str], text_col: str) -> tuple[dict[str, int], int]:
+def document_counts(docs: DataFrame, vocabulary: dict[str, int], text_col: str) -> tuple[dict[str, int], int]:
     """In how many of all documents each word of the benchmark occurs, and the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -52,7 +61,7 @@ def document_counts(docs: DataFrame, vocabulary: set[str], text_col: str) -> tup
             counts[""] += len(batch)
             for text in batch["text"]:
                 if text:
-                    counts.update(known & set(WORD.findall(text.lower())))
+                    counts.update(known.keys() & set(WORD.findall(text.lower())))
         if counts:
             yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
@@ -61,23 +70,22 @@ def document_counts(docs: DataFrame, vocabulary: set[str], text_col: str) -> tup
     return counts, counts.pop("", 0)
 
 
-def latent_terms(items: DataFrame, terms: np.ndarray, idf: np.ndarray, rank: int = RANK) -> np.ndarray:
+def latent_terms(items: DataFrame, vocabulary: dict[str, int], idf: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Right singular vectors of the items' TF-IDF matrix, as an array of terms by dimensions.
 
     Randomised subspace iteration: executors multiply their rows of the matrix with the current basis and
     back, and add the products up; only arrays of terms by dimensions pass through the driver.
     """
     spark = items.sparkSession
-    basis = np.random.default_rng(7).standard_normal((len(terms), min(rank, len(terms))))
-    facts = spark.sparkContext.broadcast((terms, idf))
+    basis = np.random.default_rng(7).standard_normal((len(idf), min(rank, len(idf))))
+    facts = spark.sparkContext.broadcast((vocabulary, idf))
     for _ in range(ROUNDS):
         shared = spark.sparkContext.broadcast(np.linalg.qr(basis)[0])
 
         def multiplied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            product = np.zeros_like(shared.value)
+            product, (known, weight) = np.zeros_like(shared.value), facts.value
             for batch in batches:
-                words, offsets = hashed_words(batch["text"].tolist())
-                for places, values in passage_vectors(np.split(words, offsets[1:-1]), *facts.value):
+                for places, values in passage_vectors(word_places(batch["text"].tolist(), known), weight):
                     product[places] += np.outer(values, values @ shared.value[places])
             used = np.flatnonzero(product.any(axis=1))
             if len(used):
@@ -106,33 +114,32 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
 
 
 class ItemSearch:
-    """Finds benchmark items in the word hashes of a document."""
+    """Finds benchmark items in a document, given as places of its words in the items' vocabulary."""
 
     def __init__(
         self,
         ids: list[int],
         items: list[np.ndarray],
         answers: list[np.ndarray],
-        terms: np.ndarray,
         idf: np.ndarray,
         rare: float,
         latent: np.ndarray,
     ) -> None:
-        self.ids, self.items, self.answers, self.terms, self.rare = ids, items, answers, terms, rare
+        self.ids, self.items, self.answers = ids, items, answers
         self.counts = [Counter(item.tolist()) for item in items]
         self.latent = np.vstack([latent * idf[:, None].astype(np.float32), np.zeros((1, latent.shape[1]), np.float32)])
         self.squares = np.append(idf**2, rare**2)
-        vectors = np.array([values @ latent[places] for places, values in passage_vectors(items, terms, idf)], dtype=np.float32)
+        vectors = np.array([values @ latent[places] for places, values in passage_vectors(items, idf)], dtype=np.float32)
         self.vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).T
 
     def candidates(self, words: np.ndarray) -> set[tuple[int, int, int]]:
         """Items with the first word and width of each window whose latent cosine is high enough."""
-        places = np.minimum(np.searchsorted(self.terms, words), len(self.terms) - 1)
-        places[self.terms[places] != words] = len(self.terms)
-        known = np.flatnonzero(places < len(self.terms))
-        sums = np.vstack([np.zeros((1, self.latent.shape[1]), np.float32), np.cumsum(self.latent[places[known]], axis=0)])
-        norms = np.append(0.0, np.cumsum(self.squares[places]))
-        found = set()
+        known = np.flatnonzero(words < len(self.latent) - 1)
+        sums = np.vstack([np.zeros((1, self.latent.shape[1]), np.float32), np.cumsum(self.latent[words[known]], axis=0)])
+        norms = np.append(0.0, np.cumsum(self.squares[words]))
+        found: set[tuple[int, int, int]] = set()
+        if not len(known):
+            return found
         for width in WINDOWS:
             starts = np.arange(0, max(1, len(words) - width // 2), width // 2)
             stops = np.minimum(starts + width, len(words))
@@ -177,37 +184,32 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     for start in range(0, len(ids), BLOCK_ITEMS):
         block = items.where(F.col("item_id").isin(ids[start : start + BLOCK_ITEMS])).dropDuplicates(["item_id", "text"])
         rows = block.orderBy("item_id", "text").collect()
-        words, offsets = hashed_words([row.text for row in rows])
-        passages = np.split(words, offsets[1:-1]) if rows else []
+        spoken = {word for row in rows for text in (row.text, row.answer) for word in WORD.findall((text or "").lower())}
+        vocabulary = {word: i for i, word in enumerate(sorted(spoken))}
+        passages = word_places([row.text for row in rows], vocabulary)
+        answers = word_places([row.answer for row in rows], vocabulary)
         kept = [i for i, passage in enumerate(passages) if len(passage)]
         if not kept:
             continue
-        vocabulary = sorted({word for row in rows for word in WORD.findall(row.text.lower())})
-        hashes, _ = hashed_words(vocabulary)
-        terms, order = np.unique(hashes, return_index=True)
-        counts, documents = document_counts(docs, set(vocabulary), text_col)
-        idf = np.array([math.log((1 + documents) / (1 + counts.get(vocabulary[i], 0))) + 0.1 for i in order])
-        answer_words, ends = hashed_words([row.answer for row in rows])
+        counts, documents = document_counts(docs, vocabulary, text_col)
+        idf = np.array([math.log((1 + documents) / (1 + counts.get(word, 0))) + 0.1 for word in vocabulary])
         search = ItemSearch(
             [rows[i].item_id for i in kept],
             [passages[i] for i in kept],
-            [answer_words[ends[i] : ends[i + 1]] for i in kept],
-            terms,
+            [answers[i] for i in kept],
             idf,
             math.log(1 + documents) + 0.1,
-            latent_terms(block, terms, idf),
+            latent_terms(block, vocabulary, idf),
         )
-        shared = docs.sparkSession.sparkContext.broadcast(search)
+        shared = docs.sparkSession.sparkContext.broadcast((search, vocabulary))
 
         def searched(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            engine, known = shared.value
             for batch in batches:
                 hits = []
-                for first in range(0, len(batch), 500):
-                    part = batch.iloc[first : first + 500]
-                    words, offsets = hashed_words(part["text"].tolist())
-                    for i, own in enumerate(np.split(words, offsets[1:-1])):
-                        if len(own):
-                            hits += [(part["id"].iloc[i], item, share) for item, share in shared.value.matches(own)]
+                for doc_id, text in zip(batch["id"], batch["text"]):
+                    if text:
+                        hits += [(doc_id, item, share) for item, share in engine.matches(*word_places([text], known))]
                 if hits:
                     yield pd.DataFrame(hits, columns=["id", "item_id", "share"])
 
