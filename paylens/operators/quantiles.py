@@ -3,30 +3,20 @@
 Spark's ``percentile`` keeps every distinct value of a group in one aggregation
 buffer, and ``Window.partitionBy(group).orderBy(value)`` sends the whole group
 to one task.  Both break when one group holds a large share of the rows.  The
-operators here split the work instead:
+operators here split the work instead, in the same way for every group:
 
 1. ``value_counts`` pre-aggregates to one row per (group, value) with its
-   weight ``w``; repeated values collapse map-side before any shuffle.
-2. Per group, the distinct-value count decides the plan.  A group with at most
-   ``bucket_rows`` distinct values is small: its quantiles come from
-   ``percentile`` over the (value, weight) pairs and its ranks from one window,
-   both bounded by ``bucket_rows`` entries.
-3. A larger group is cut into ``GRID`` value buckets by approximate edges
-   (``percentile_approx`` over its distinct values; the edges only balance the
-   work, they never change a result).  A running sum inside each (group,
-   bucket) window, plus each bucket's offset from a tiny per-bucket table,
-   gives ``below``: the number of rows of the group with a smaller value.  The
-   largest window partition is bounded by the bucket size, not the group size.
+   weight ``w``; repeated values collapse map-side before any shuffle.  The
+   table is stored once, so the later steps do not derive it again.
+2. Edges cut the table's values into buckets of about ``bucket_rows`` rows, so
+   their number grows with the table.  They are computed once and only balance
+   the work; they never change a result.
+3. A running sum inside each (group, bucket), plus the bucket's offset from a
+   small per-bucket table, gives ``below``: the number of rows of the group
+   with a smaller value.
 
 From ``below`` and ``w`` follow exact order statistics (the value at rank ``r``
 is the one with ``below <= r < below + w``) and midranks (``below + (w + 1) / 2``).
-
-The per-value count table is read by every later step (group sizes, the
-small/large split, edges, windows, offsets).  It is written once to the
-session's checkpoint folder, so those steps read a table that is at most as
-large as the input's distinct (group, value) pairs instead of each rescanning
-and re-deriving the input; the write also cuts the lineage a lost executor
-would otherwise recompute.
 """
 
 from __future__ import annotations
@@ -37,10 +27,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values one window partition may hold before a group is bucketed.
-DEFAULT_BUCKET_ROWS = 200_000
-# Number of value buckets a large group is cut into.
-GRID = 512
+from paylens.sources.tables import output_root
+
+# Rows of the count table that one value bucket holds, about.
+BUCKET_ROWS = 200_000
 
 _ALL = "__all"
 
@@ -80,31 +70,30 @@ def attach_row(df: DataFrame, one_row: DataFrame, how: str = "left") -> DataFram
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and return the stored copy.
 
-    Uses the cluster's ``spark.checkpoint.dir``; without one the frame is
-    returned as it is and later steps recompute it.
+    A session without ``spark.checkpoint.dir`` gets a folder below the output root.
     """
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df
     if spark.sparkContext.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/checkpoints"
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
-def _count_below(edges: Column, v: Column) -> Column:
-    """Number of elements of the ascending array ``edges`` strictly below ``v`` (binary search)."""
-    steps = int(math.ceil(math.log2(GRID + 1))) + 1
-    init = F.struct(F.lit(0).alias("lo"), F.size(edges).alias("hi"))
+def _bucket_of(edges: Sequence[float], value: Column) -> Column:
+    """Number of the ascending ``edges`` below ``value``, by binary search."""
+    if not edges:
+        return F.lit(0)
+    table = F.array(*map(F.lit, edges))
 
     def step(acc: Column, _: Column) -> Column:
         lo, hi = acc["lo"], acc["hi"]
         mid = F.floor((lo + hi) / 2).cast("int")
         right = F.struct((mid + 1).alias("lo"), hi.alias("hi"))
         left = F.struct(lo.alias("lo"), mid.alias("hi"))
-        return F.when(lo >= hi, acc).when(F.element_at(edges, mid + 1) < v, right).otherwise(left)
+        return F.when(lo >= hi, acc).when(F.get(table, mid) < value, right).otherwise(left)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
+    steps = F.sequence(F.lit(0), F.lit(math.ceil(math.log2(len(edges) + 1))))
+    return F.aggregate(steps, F.struct(F.lit(0).alias("lo"), F.lit(len(edges)).alias("hi")), step, lambda acc: acc["lo"])
 
 
 def value_counts(
@@ -127,64 +116,27 @@ def value_counts(
     return df.where(_valid(value)).groupBy(*keys, F.col(value).cast("double").alias(value)).agg(*aggs)
 
 
-def _split_by_size(
-    vc: DataFrame, keys: Sequence[str], bucket_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Tag each (group, value) row with the group size ``n``; split small and large groups.
+def cumulative(vc: DataFrame, keys: Sequence[str], value: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Store ``vc`` and add ``below`` (rows of the group with a smaller value) and ``n`` (group rows).
 
-    A group is small when it has at most ``bucket_rows`` distinct values.  The
-    per-group table has one row per group; AQE broadcasts it when it is small.
+    ``vc`` has one row per (keys, value) with weight ``w``.  Extra columns pass through.
     """
-    stats = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("__d"), F.sum("w").alias("n"))
-    tagged = null_safe_join(vc, stats, keys)
-    small = tagged.where(F.col("__d") <= bucket_rows).drop("__d")
-    large = tagged.where(F.col("__d") > bucket_rows).drop("__d")
-    return small, large
-
-
-def _bucketed_cumulative(large: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``below`` for groups too large for one window partition.
-
-    Approximate edges over the group's distinct values cut it into ``GRID``
-    buckets; a running sum inside each (group, bucket) plus the bucket's offset
-    gives the exact count of smaller rows.
-    """
-    grid = [i / GRID for i in range(1, GRID)]
-    edges = large.groupBy(*keys).agg(F.percentile_approx(value, grid, 10 * GRID).alias("__edges"))
-    bucketed = null_safe_join(large, edges, keys).withColumn(
-        "__bucket", _count_below(F.col("__edges"), F.col(value)).cast("int")
-    ).drop("__edges")
-    inner = (
-        Window.partitionBy(*keys, "__bucket")
-        .orderBy(value)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    windowed = bucketed.withColumn("__cum", F.sum("w").over(inner))
-    per_bucket = windowed.groupBy(*keys, "__bucket").agg(F.sum("w").alias("__bw"))
-    before = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("__start", F.coalesce(F.sum("__bw").over(before), F.lit(0))).drop("__bw")
-    ranked = null_safe_join(windowed, offsets, [*keys, "__bucket"])
-    return ranked.withColumn("below", F.col("__start") + F.col("__cum") - F.col("w")).drop(
-        "__start", "__cum", "__bucket"
+    stored = materialize(vc)
+    buckets = math.ceil(stored.count() / bucket_rows)
+    shares = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(stored.approxQuantile(value, shares, 0.1 / buckets))) if shares else []
+    bucketed = stored.withColumn("__bucket", _bucket_of(edges, F.col(value)))
+
+    per_bucket = bucketed.groupBy(*keys, "__bucket").agg(F.sum("w").alias("__bw"))
+    group = Window.partitionBy(*keys)
+    before = group.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *keys, "__bucket", F.coalesce(F.sum("__bw").over(before), F.lit(0)).alias("__start"), F.sum("__bw").over(group).alias("n")
     )
-
-
-def cumulative(
-    vc: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
-) -> DataFrame:
-    """Add ``below`` (rows of the group with a smaller value) and ``n`` (group rows).
-
-    ``vc`` has one row per (keys, value) with weight ``w``.  Extra columns pass
-    through.  Small groups take one running-sum window each (at most
-    ``bucket_rows`` rows per window partition); large groups are bucketed.
-    """
-    small, large = _split_by_size(vc, keys, bucket_rows)
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    small_ranked = small.withColumn("below", F.sum("w").over(running) - F.col("w"))
-    return small_ranked.unionByName(_bucketed_cumulative(large, keys, value))
+    running = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = bucketed.withColumn("__cum", F.sum("w").over(running))
+    ranked = null_safe_join(summed, offsets, [*keys, "__bucket"])
+    return ranked.withColumn("below", F.col("__start") + F.col("__cum") - F.col("w")).drop("__start", "__cum", "__bucket")
 
 
 def _with_all_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -203,7 +155,7 @@ def quantiles(
     keys: Sequence[str],
     value: str,
     probs: Mapping[str, float],
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
     count_name: str | None = "n",
     weight: str | None = None,
 ) -> DataFrame:
@@ -213,42 +165,31 @@ def quantiles(
 
     Returns one row per group that has at least one non-NULL value: the keys,
     the row count ``count_name`` (omitted when ``None``) and one double column
-    per entry of ``probs``.  Repeated values count once per row.
-
-    Small groups aggregate their (value, weight) pairs with ``percentile``,
-    whose buffer then holds at most ``bucket_rows`` entries; large groups read
-    the order statistics off the bucketed running counts.
+    per entry of ``probs``.  Repeated values count once per row.  Group columns
+    may have any name.
     """
-    base, gkeys = _with_all_key(df.select(*keys, value, *([weight] if weight else [])), keys)
-    vc = materialize(value_counts(base, gkeys, value, weight=weight))
-    small, large = _split_by_size(vc, gkeys, bucket_rows)
-    names = list(probs)
-    plist = [float(probs[n]) for n in names]
-
-    small_q = small.groupBy(*gkeys).agg(
-        F.max("n").alias("__n"), F.percentile(value, plist, F.col("w")).alias("__q")
-    ).select(*gkeys, "__n", *[F.col("__q")[i].alias(n) for i, n in enumerate(names)])
-
-    ranked = _bucketed_cumulative(large, gkeys, value)
-    lo_hi = []
-    for name, p in zip(names, plist):
-        pos = (F.col("n") - 1) * F.lit(p)
-        for tag, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            owns = (F.col("below") <= r) & (r < F.col("below") + F.col("w"))
-            lo_hi.append(F.max(F.when(owns, F.col(value))).alias(f"__{tag}_{name}"))
-    large_q = ranked.groupBy(*gkeys).agg(F.max("n").alias("__n"), *lo_hi).select(
-        *gkeys,
-        "__n",
+    own = {key: f"__key{i}" for i, key in enumerate(keys)}
+    renamed = [F.col(f"`{key}`").alias(name) for key, name in own.items()]
+    weights = [F.col(f"`{weight}`").alias("__weight")] if weight else []
+    base, gkeys = _with_all_key(df.select(*renamed, F.col(f"`{value}`").alias("__value"), *weights), list(own.values()))
+    ranked = cumulative(
+        value_counts(base, gkeys, "__value", weight="__weight" if weight else None), gkeys, "__value", bucket_rows
+    )
+    bounds = []
+    for i, p in enumerate(probs.values()):
+        position = (F.col("n") - 1) * F.lit(float(p))
+        for tag, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            owns = (F.col("below") <= rank) & (rank < F.col("below") + F.col("w"))
+            bounds.append(F.max(F.when(owns, F.col("__value"))).alias(f"__{tag}{i}"))
+    found = ranked.groupBy(*gkeys).agg(F.max("n").alias("__n"), *bounds)
+    return found.select(
+        *[F.col(name).alias(key) for key, name in own.items()],
+        *([F.col("__n").alias(count_name)] if count_name else []),
         *[
-            _interpolate((F.col("__n") - 1) * F.lit(p), F.col(f"__lo_{n}"), F.col(f"__hi_{n}")).alias(n)
-            for n, p in zip(names, plist)
+            _interpolate((F.col("__n") - 1) * F.lit(float(p)), F.col(f"__lo{i}"), F.col(f"__hi{i}")).alias(name)
+            for i, (name, p) in enumerate(probs.items())
         ],
     )
-    both = small_q.unionByName(large_q)
-    out_cols = [F.col(k) for k in keys]
-    if count_name:
-        out_cols.append(F.col("__n").alias(count_name))
-    return both.select(*out_cols, *names)
 
 
 def median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median", **kw) -> DataFrame:
@@ -260,7 +201,7 @@ def midranks(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """One row per (keys, distinct value): ``w`` ties, ``n`` group rows and ``midrank``.
 
@@ -268,7 +209,7 @@ def midranks(
     ``below + (w + 1) / 2``, the average of the 1-based ranks it spans.
     """
     base, gkeys = _with_all_key(df.select(*keys, value), keys)
-    ranked = cumulative(materialize(value_counts(base, gkeys, value)), gkeys, value, bucket_rows)
+    ranked = cumulative(value_counts(base, gkeys, value), gkeys, value, bucket_rows)
     ranked = ranked.withColumn("midrank", F.col("below").cast("double") + (F.col("w").cast("double") + 1.0) / 2.0)
     return ranked if keys else ranked.drop(_ALL)
 
@@ -278,7 +219,7 @@ def rank_sums(
     keys: Sequence[str],
     group: str,
     value: str,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Rank sums of each group within the union of groups, ties at midranks.
 
