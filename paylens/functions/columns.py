@@ -32,9 +32,10 @@ def to_number(c: ColumnOrName) -> Column:
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
 
 
-def to_time(c: ColumnOrName, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Text to a zone-less timestamp; NULL stays NULL."""
-    return F.to_timestamp_ntz(_col(c), F.lit(fmt))
+def to_time(c: ColumnOrName) -> Column:
+    """Text ``yyyy-MM-dd HH:mm:ss`` to a zone-less timestamp; any other text or an impossible date is NULL."""
+    text = _col(c)
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), text.try_cast("timestamp_ntz"))
 
 
 def extract_seniority(title: ColumnOrName) -> Column:
@@ -80,10 +81,19 @@ def education_ordinal(c: ColumnOrName, default: int = 2) -> Column:
     return out.otherwise(default).cast("int")
 
 
-# One quoted Python string item: single- or double-quoted, backslash escapes allowed.
-_ITEM = r"""(?:'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")"""
-LIST_LITERAL = rf"^\s*\[\s*(?:{_ITEM}(?:\s*,\s*{_ITEM})*\s*,?\s*)?\]\s*$"
-_ITEM_CAPTURE = r"""'((?:[^'\\]|\\.)*)'|"((?:[^"\\]|\\.)*)\""""
+# One quoted Python string item: single- or double-quoted, backslash escapes allowed.  Possessive
+# repeats never step back, so the depth of the match does not grow with the text.
+_ITEM = r"""(?:'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+")"""
+LIST_LITERAL = rf"^\s*+\[\s*+(?:{_ITEM}(?:\s*+,\s*+{_ITEM})*+\s*+,?+\s*+)?+\]\s*+$"
+_ITEM_CAPTURE = r"""'((?:[^'\\]++|\\.)*+)'|"((?:[^"\\]++|\\.)*+)\""""
+# Escapes of a string literal; the backslash itself is set aside first and put back last.
+_ESCAPES = ((r"\\\\", "\x00"), (r"\\n", "\n"), (r"\\t", "\t"), (r"\\r", "\r"), (r"\\(['\"])", "$1"), ("\x00", r"\\"))
+
+
+def _unescape(item: Column) -> Column:
+    for pattern, plain in _ESCAPES:
+        item = F.regexp_replace(item, pattern, plain)
+    return item
 
 
 def parse_skills(c: ColumnOrName) -> Column:
@@ -101,7 +111,7 @@ def parse_skills(c: ColumnOrName) -> Column:
         double,
         lambda s, d: F.when(s != "", s).otherwise(d),
     )
-    unescaped = F.transform(raw_items, lambda s: F.regexp_replace(s, r"\\(.)", "$1"))
+    unescaped = F.transform(raw_items, _unescape)
     return F.when(text.rlike(LIST_LITERAL), unescaped).otherwise(F.array().cast("array<string>"))
 
 
@@ -216,8 +226,20 @@ def feature_name_py(token: str, prefix: str = "lang_") -> str:
     return prefix + t.replace("__", "_")
 
 
-def decode_one_hot(cols: Sequence[str], prefix: str) -> Column:
-    """Name of the row's largest flag column, first on ties, with ``prefix`` removed."""
-    values = F.array(*[F.col(f"`{c}`").cast("double") for c in cols])
-    names = F.array(*[F.lit(c[len(prefix):] if c.startswith(prefix) else c) for c in cols])
-    return F.element_at(names, F.array_position(values, F.array_max(values)).cast("int"))
+# Readable words for the features of the advert model, by the start of their name.
+FEATURE_WORDS = {"job_title_short_": "Job title: ", "seniority_": "Seniority: ", "job_country_grp_": "Location: "}
+FLAG_WORDS = {"job_work_from_home": "Remote / Work from home", "job_no_degree_mention": "No degree requirement"}
+
+
+def feature_label(name: str, titles: Sequence[str]) -> str:
+    """An advert model's feature in words; a feature outside the known kinds keeps its name."""
+    if name in FLAG_WORDS:
+        return FLAG_WORDS[name]
+    if name.startswith("skill_"):
+        return "Skill: " + name.removeprefix("skill_").upper()
+    for start, words in FEATURE_WORDS.items():
+        rest = name.removeprefix(start)
+        known = {"job_title_short_": titles, "seniority_": ("Junior", "Mid", "Senior")}.get(start, (rest,))
+        if rest != name and rest in known:
+            return words + rest
+    return name

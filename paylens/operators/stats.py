@@ -174,7 +174,7 @@ def mann_whitney(df: DataFrame, value: str, sample: str, keys: Sequence[str] = (
         F.coalesce(F.sum(F.when(F.col(sample) == 2, F.col("n_g"))), F.lit(0)).alias("n_2"),
         F.sum(F.when(F.col(sample) == 1, F.col("rank_sum"))).alias("__r1"),
     )
-    joined = null_safe_join(wide, per_key, keys) if keys else attach_row(wide, per_key, how="inner")
+    joined = null_safe_join(wide, per_key, keys) if keys else attach_row(wide, per_key)
     n1, n2 = F.col("n_1").cast("double"), F.col("n_2").cast("double")
     big_n = n1 + n2
     u1 = F.col("__r1") - n1 * (n1 + 1) / 2
@@ -205,7 +205,7 @@ def kruskal_wallis(df: DataFrame, value: str, group: str, levels: Sequence[str],
         aggs.append(F.coalesce(F.sum(F.when(F.col(group) == lvl, F.col("n_g"))), F.lit(0)).alias(f"n_{i}"))
     aggs.append(F.sum(F.col("rank_sum") * F.col("rank_sum") / F.col("n_g")).alias("__r2n"))
     wide = per_group.groupBy(*keys).agg(*aggs)
-    joined = null_safe_join(wide, per_key, keys) if keys else attach_row(wide, per_key, how="inner")
+    joined = null_safe_join(wide, per_key, keys) if keys else attach_row(wide, per_key)
     n = F.col("n").cast("double")
     h_raw = 12.0 / (n * (n + 1)) * F.col("__r2n") - 3 * (n + 1)
     denom = 1 - F.col("ties") / (n * n * n - n)
