@@ -33,9 +33,6 @@ SKILL_COUNTS = T.StructType([
     T.StructField("mentions", T.LongType()),
 ])
 
-# Files written per micro-batch result; the results are small aggregates.
-SINK_FILES = 4
-
 
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -60,8 +57,7 @@ def read_postings_stream(spark: SparkSession, source: str, max_files_per_trigger
 
 def _posting_month() -> F.Column:
     """yyyy-MM of job_posted_date when it parses as a timestamp, else NULL."""
-    date_ok = F.col("job_posted_date").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    return F.date_format(F.when(date_ok, C.to_time("job_posted_date")), "yyyy-MM")
+    return F.date_format(C.to_time("job_posted_date"), "yyyy-MM")
 
 
 def month_volume_counts(adverts: DataFrame, lo: float, hi: float) -> DataFrame:
@@ -95,12 +91,11 @@ class EpochSink:
     the same rows.  :func:`latest_result` reads the newest finished epoch.
     """
 
-    def __init__(self, path: str, files: int = SINK_FILES):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.files = files
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(self.files).write.mode("errorifexists").parquet(
+        batch.write.mode("errorifexists").parquet(
             f"{self.path}/epoch={epoch_id}/attempt={uuid.uuid4().hex}")
 
 
