@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,7 +57,7 @@ class PostingVocabulary:
 
         For advert rows a NULL title reads 'Unknown' and a country outside the
         top list (or NULL) sets the Other flag.  For request profiles
-        (``profile=True``) an unknown value sets nothing.
+        (``profile=True``) an unknown value sets nothing; ``Other`` is a choice of its own.
         """
         title = F.col("job_title_short")
         if not profile:
@@ -66,7 +66,7 @@ class PostingVocabulary:
         exprs: list[Column] = [title == t for t in self.titles]
         exprs += [country == c for c in self.countries]
         if profile:
-            exprs.append(F.lit(False))
+            exprs.append(country == "Other")
         else:
             exprs.append(~F.coalesce(country.isin(*self.countries), F.lit(False)) if self.countries else F.lit(True))
         exprs += [F.col("seniority") == s for s in self.levels]
@@ -121,7 +121,7 @@ def split_flag(key: Column, seed: int = 42, test: float = 0.2) -> Column:
 
 
 def stratified_test_flag(df: DataFrame, label: str, key: Column, seed: int = 42, test: float = 0.2) -> DataFrame:
-    """Add ``is_test``: per class, the ``round(test * n_c)`` rows with the smallest hash of key and seed.
+    """Add ``is_test``: per class, exactly ``round(test * n_c)`` rows, those with the smallest hash of key and seed.
 
     The rank inside a class comes from bucketed running counts, so a class
     holding most rows is still ranked by many tasks.
@@ -131,7 +131,9 @@ def stratified_test_flag(df: DataFrame, label: str, key: Column, seed: int = 42,
     ranked = cumulative(vc, [label], "__h").select(label, "__h", "below", "n")
     out = hashed.join(ranked, [label, "__h"])
     quota = F.round(F.col("n") * test)
-    return out.withColumn("is_test", F.col("below") < quota).drop("__h", "below", "n")
+    # Rows that repeat a key share a hash; where they lie across the cut, only as many as still fit are taken.
+    copy = F.row_number().over(Window.partitionBy(label, "__h").orderBy("__h"))
+    return out.withColumn("is_test", F.col("below") + copy <= quota).drop("__h", "below", "n")
 
 
 # ---------------------------------------------------------------------------

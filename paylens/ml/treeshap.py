@@ -35,8 +35,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest node table collected to the driver and broadcast.
-MAX_NODES = 2_000_000
 # Cap on the elements of one (rows x leaves x path) block inside a task.
 BLOCK_ELEMENTS = 2_000_000
 
@@ -165,8 +163,6 @@ def ensemble_paths(spark: SparkSession, model: GBTRegressionModel, model_path: s
     model.write().save(model_path)
     data = spark.read.parquet(f"{model_path}/data")
     n_nodes = data.count()
-    if n_nodes > MAX_NODES:
-        raise ValueError(f"model has {n_nodes} nodes, more than the {MAX_NODES} that are broadcast")
     trees: dict[int, dict[int, dict]] = {}
     for r in data.select("treeID", "nodeData.*").collect():
         trees.setdefault(r["treeID"], {})[r["id"]] = r.asDict(recursive=True)

@@ -17,14 +17,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from paylens.domain import TITLE_TO_OCC
+from paylens.functions import columns as C
 from paylens.ml import evaluate as EV
 from paylens.ml import features as FT
 from paylens.ml import treeshap as TS
 from paylens.plans import survey as SV
 from paylens.plans.postings import load_enriched
-from paylens.sources.tables import StageStore, read_table
+from paylens.sources.tables import StageStore, input_state, read_table
 
 SEED = 42
+FIT_PARTITIONS = 64
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 BOOSTED_TREES = 100
@@ -42,17 +46,13 @@ def boosted(trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH, rate: float
                         featureSubsetStrategy=feature_share, seed=SEED, maxBins=32)
 
 
-def spread_for_fitting(df: DataFrame) -> DataFrame:
-    """At least one partition per core before an iterative fit; a wider input is left as it is.
+def spread_for_fitting(df: DataFrame, key: str) -> DataFrame:
+    """The rows in a set number of partitions by ``key``, in a fixed order.
 
-    Tree and boosting fits run many passes over their persisted input, each
-    with one task per partition.  A small cleaned table can come out of the
-    scan in fewer partitions than the cluster has cores, leaving them idle in
-    every pass; one round-robin shuffle of the (already filtered and encoded)
-    rows spreads it.
+    Sampling in forests and boosting depends on how rows are dealt, so the same rows give the same model
+    on any cluster.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    return df.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
 
 
 @dataclass
@@ -66,7 +66,7 @@ def posting_data(spark: SparkSession, data_dir: str) -> PostingData:
     enriched = load_enriched(spark, data_dir)
     vocab = FT.fit_posting_vocabulary(enriched)
     encoded = FT.encode_postings(enriched, vocab).withColumn("is_test", FT.split_flag(F.col("job_id"), SEED))
-    encoded = spread_for_fitting(encoded).persist()
+    encoded = spread_for_fitting(encoded, "job_id").persist()
     return PostingData(vocab, encoded.where(~F.col("is_test")), encoded.where(F.col("is_test")))
 
 
@@ -109,7 +109,8 @@ def importance_table(spark: SparkSession, names: list[str], models: dict, k: int
 # Saved advert model
 # ---------------------------------------------------------------------------
 
-MODEL_NAME = "salary_model"
+MODEL_NAME = "save_salary_model"
+MODEL_INPUTS = ["postings", "wage_benchmark"]
 
 
 @dataclass
@@ -127,30 +128,33 @@ def save_salary_model(spark: SparkSession, data_dir: str) -> SavedModel:
     data = posting_data(spark, data_dir)
     model = boosted().fit(data.train)
     m = EV.regression_metrics(model.transform(data.test)).collect()[0]
-    return persist_salary_model(spark, StageStore(spark).path(MODEL_NAME), model, data.vocab, m["rmse"], m["r2"])
+    return persist_salary_model(spark, StageStore(spark).path(MODEL_NAME), model, data.vocab, m["rmse"], m["r2"],
+                                input_state(spark, data_dir, MODEL_INPUTS))
 
 
 def persist_salary_model(spark: SparkSession, path: str, model: GBTRegressionModel, vocab: FT.PostingVocabulary,
-                         rmse: float, r2: float) -> SavedModel:
-    """Write the model, its feature table and the vocabulary with the test error into ``path``."""
+                         rmse: float, r2: float, inputs: str) -> SavedModel:
+    """Write the model, its feature table, the vocabulary with the test error and the state of its input into ``path``."""
     model.write().save(f"{path}/model")
     vocab.table(spark).coalesce(1).write.parquet(f"{path}/features")
     meta = spark.createDataFrame(
-        [(list(vocab.titles), list(vocab.countries), list(vocab.levels), list(vocab.skills), rmse, r2)],
+        [(list(vocab.titles), list(vocab.countries), list(vocab.levels), list(vocab.skills), rmse, r2, inputs)],
         "titles array<string>, countries array<string>, levels array<string>, skills array<string>, "
-        "rmse double, r2 double")
+        "rmse double, r2 double, inputs string")
     meta.coalesce(1).write.json(f"{path}/meta")
     StageStore(spark).mark_complete(path)
     return SavedModel(path, model, vocab.names(), vocab, rmse, r2)
 
 
 def load_salary_model(spark: SparkSession, data_dir: str) -> SavedModel:
-    """The newest saved advert model, fitting and saving one first if there is none."""
-    store = StageStore(spark)
-    path = store.latest_run(MODEL_NAME)
-    if path is None:
+    """The newest model saved for just these input files, fitting and saving one first if there is none."""
+    inputs = input_state(spark, data_dir, MODEL_INPUTS)
+    for path in StageStore(spark).runs(MODEL_NAME):
+        meta = spark.read.json(f"{path}/meta").collect()[0].asDict()
+        if meta.get("inputs") == inputs:
+            break
+    else:
         return save_salary_model(spark, data_dir)
-    meta = spark.read.json(f"{path}/meta").collect()[0]
     vocab = FT.PostingVocabulary(tuple(meta["titles"]), tuple(meta["countries"]), tuple(meta["levels"]),
                                  tuple(meta["skills"]))
     return SavedModel(path, GBTRegressionModel.load(f"{path}/model"), vocab.names(), vocab, meta["rmse"], meta["r2"])
@@ -183,9 +187,18 @@ def predict_ranges(saved: SavedModel, profiles: DataFrame, n_drivers: int = 3) -
     )
 
 
-TITLES = ("Data Analyst", "Data Scientist", "Data Engineer", "Senior Data Scientist", "Senior Data Analyst",
-          "Senior Data Engineer", "Business Analyst", "Software Engineer", "Machine Learning Engineer",
-          "Cloud Engineer")
+def explain_predictions(saved: SavedModel, profiles: DataFrame, n_drivers: int = 3) -> DataFrame:
+    """One row per request and feature that its profile sets: a readable label and its rank by importance."""
+    drivers = predict_ranges(saved, profiles, n_drivers=len(saved.names))
+    ranked = drivers.select("request_id", F.posexplode("drivers").alias("__place", "feature"))
+    labels = {name: C.feature_label(name, TITLES) for name in saved.names}
+    return ranked.select(
+        "request_id", "feature", C.map_values("feature", labels).alias("label"),
+        (F.col("__place") + 1).cast("int").alias("rank"), (F.col("__place") < n_drivers).alias("is_driver"),
+    )
+
+
+TITLES = tuple(TITLE_TO_OCC)
 
 
 def scenario_grid(saved: SavedModel, country: str = "United States") -> DataFrame:
@@ -224,7 +237,7 @@ def seniority_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     flags = F.array(*vocab.expressions())
     rows = enriched.select("job_id", "seniority", flags.alias("__flags"))
     rows = rows.withColumn("features", array_to_vector(F.array(*[F.col("__flags")[i] for i in keep])))
-    split = spread_for_fitting(FT.stratified_test_flag(rows, "seniority", F.col("job_id"), SEED)).persist()
+    split = spread_for_fitting(FT.stratified_test_flag(rows, "seniority", F.col("job_id"), SEED), "job_id").persist()
     indexer = StringIndexer(inputCol="seniority", outputCol="label", stringOrderType="alphabetAsc").fit(split)
     train = indexer.transform(split.where(~F.col("is_test")))
     test = indexer.transform(split.where(F.col("is_test")))
@@ -243,7 +256,7 @@ def survey_model(spark: SparkSession, data_dir: str):
     profiles = SV.load_profiles(spark, data_dir)
     vocab = FT.fit_survey_vocabulary(profiles)
     rows = profiles.select("ResponseId", F.col(SV.PAY).alias("label"), vocab.vector().alias("features"))
-    rows = spread_for_fitting(rows.withColumn("is_test", FT.split_flag(F.col("ResponseId"), SEED))).persist()
+    rows = spread_for_fitting(rows.withColumn("is_test", FT.split_flag(F.col("ResponseId"), SEED)), "ResponseId").persist()
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     model = boosted(SURVEY_TREES, BOOSTED_DEPTH, SURVEY_RATE, SURVEY_SAMPLING, str(SURVEY_SAMPLING)).fit(train)
     return vocab, model, train, test
@@ -309,6 +322,11 @@ def predict_salary_ranges_query(spark: SparkSession, data_dir: str) -> DataFrame
     return predict_ranges(load_salary_model(spark, data_dir), read_table(spark, data_dir, "pay_profiles"))
 
 
+def explain_salary_predictions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each request profile gets its prediction: the features it sets, strongest first, in words."""
+    return explain_predictions(load_salary_model(spark, data_dir), read_table(spark, data_dir, "pay_profiles"))
+
+
 def salary_scenario_grid_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenario_grid(load_salary_model(spark, data_dir))
 

@@ -477,7 +477,7 @@ def clean_postings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     store = StageStore(spark)
     fences = salary_fences(raw)
     store.write("posting_attrition", posting_attrition(raw, fences))
-    return store.write_read("jobs_clean", clean_postings(raw, fences).select(*CLEAN_COLUMNS))
+    return store.write_read("clean_postings", clean_postings(raw, fences).select(*CLEAN_COLUMNS))
 
 
 def posting_attrition_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +494,7 @@ def enrich_postings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the cleaned adverts, store the table and its coverage report, return the stored table."""
     enriched = load_enriched(spark, data_dir).select(*ENRICHED_COLUMNS)
     store = StageStore(spark)
-    stored = store.write_read("jobs_enriched", enriched)
+    stored = store.write_read("enrich_postings", enriched)
     store.write("posting_enrichment_coverage", enrichment_coverage(stored))
     return stored
 

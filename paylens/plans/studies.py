@@ -23,7 +23,7 @@ from paylens.plans import models as MO
 from paylens.plans import postings as PO
 from paylens.plans import significance as SG
 from paylens.plans import survey as SV
-from paylens.sources.tables import StageStore, read_table
+from paylens.sources.tables import StageStore, input_state, read_table
 
 RUN_REPORT = "output_name string, rows bigint"
 
@@ -54,7 +54,7 @@ def run_postings_study(spark: SparkSession, data_dir: str, store: StageStore | N
     counts.append(("encode_posting_features", features.count()))
 
     encoded = FT.encode_postings(enriched, vocab).withColumn("is_test", FT.split_flag(F.col("job_id"), MO.SEED))
-    encoded = MO.spread_for_fitting(encoded).persist()
+    encoded = MO.spread_for_fitting(encoded, "job_id").persist()
     data = MO.PostingData(vocab, encoded.where(~F.col("is_test")), encoded.where(F.col("is_test")))
     fitted = MO.fit_regressors(data)
     comparison, _ = MO.compare_models(data, fitted)
@@ -68,7 +68,8 @@ def run_postings_study(spark: SparkSession, data_dir: str, store: StageStore | N
 
     boosted = fitted["boosted"]
     m = EV.regression_metrics(boosted.transform(data.test)).collect()[0]
-    MO.persist_salary_model(spark, store.path("save_salary_model"), boosted, vocab, m["rmse"], m["r2"])
+    MO.persist_salary_model(spark, store.path(MO.MODEL_NAME), boosted, vocab, m["rmse"], m["r2"],
+                            input_state(spark, data_dir, MO.MODEL_INPUTS))
     counts.append(("save_salary_model", 1))
     encoded.unpersist()
     return _report(spark, counts)

@@ -19,7 +19,7 @@ from paylens.functions import columns as C
 from paylens.operators import summaries as S
 from paylens.operators.quantiles import attach_row, quantiles
 from paylens.sources import schemas
-from paylens.sources.tables import StageStore, read_table
+from paylens.sources.tables import file_columns, read_table, StageStore
 
 PAY = "CompUSD"
 ROLE = "primary_role"
@@ -345,7 +345,9 @@ def ingest_survey_2023_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def survey_column_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survey_column_profile(read_table(spark, data_dir, "survey_2025"), read_table(spark, data_dir, "survey_2023"))
+    """Missing values of the key columns of both surveys; a column that the files lack is not present."""
+    tables = (read_table(spark, data_dir, name, file_columns(spark, data_dir, name)) for name in ("survey_2025", "survey_2023"))
+    return survey_column_profile(*tables)
 
 
 def survey_value_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:

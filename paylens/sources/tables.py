@@ -58,6 +58,24 @@ def read_table(
     return df
 
 
+def file_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:
+    """The columns that the files of a table really have."""
+    return spark.read.parquet(table_path(data_dir, name)).columns
+
+
+def input_state(spark: SparkSession, data_dir: str, names: list[str]) -> str:
+    """Path, size and time of every file of the named tables, to tell whether an input has changed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    files = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        listed = path.getFileSystem(conf).listFiles(path, True)
+        while listed.hasNext():
+            file = listed.next()
+            files.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return "\n".join(sorted(files))
+
+
 def with_file_order(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Attach an ordering column that follows the position of each row in its files.
 
@@ -122,11 +140,16 @@ def output_root(spark: SparkSession) -> str:
             root = f"{ckpt.rstrip('/')}/paylens"
     if not root:
         root = f"{conf.get('spark.sql.warehouse.dir').rstrip('/')}/paylens"
+        local = root.startswith("file:") or "://" not in root
+        if local and not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
 def new_run_id() -> str:
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """An id that sorts by time, to the nanosecond."""
+    seconds, rest = divmod(time.time_ns(), 10**9)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}.{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 class StageStore:
@@ -178,14 +201,14 @@ class StageStore:
         marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
         marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(marker, False).close()
 
-    def latest_run(self, name: str) -> str | None:
-        """Newest complete run folder of ``name`` written by any earlier run, or ``None``."""
+    def runs(self, name: str) -> list[str]:
+        """Complete run folders of ``name`` written by any earlier run, newest first."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         base = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         fs = base.getFileSystem(conf)
         if not fs.exists(base):
-            return None
+            return []
         runs = sorted(
             s.getPath().getName()
             for s in fs.listStatus(base)
@@ -193,4 +216,8 @@ class StageStore:
             and s.getPath().getName().startswith("run=")
             and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
         )
-        return f"{self.root}/{name}/{runs[-1]}" if runs else None
+        return [f"{self.root}/{name}/{run}" for run in reversed(runs)]
+
+    def latest_run(self, name: str) -> str | None:
+        """Newest complete run folder of ``name``, or ``None``."""
+        return next(iter(self.runs(name)), None)
