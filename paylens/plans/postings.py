@@ -9,9 +9,11 @@ most one row per mapped occupation code carries the benchmark.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from paylens.operators import summaries as S
 from paylens.operators.quantiles import attach_row, null_safe_join, quantiles
 from paylens.sources import schemas
 from paylens.sources.tables import StageStore, read_table, with_file_order
+from paylens.sources.workbooks import Cell, first_sheet
 
 SALARY = "salary_year_avg"
 ROW_ORDER = "row_id"
@@ -132,6 +135,44 @@ def typed_benchmark(bench: DataFrame) -> DataFrame:
     )
 
 
+# A number without thousands separators, as some workbooks hold it in text cells.
+PLAIN_NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)\s*", re.ASCII)
+
+
+def wage_of(cell: Cell | None) -> float | None:
+    """The wage in a workbook cell; None where it is not published, top-coded or not a plain number."""
+    return float(cell.text) if cell and (cell.is_number or PLAIN_NUMBER.fullmatch(cell.text)) else None
+
+
+def benchmark_from_workbooks(workbooks: DataFrame) -> DataFrame:
+    """The wage benchmark of each yearly workbook: one row per workbook and occupation code.
+
+    Executors read the workbooks (columns ``workbook_id``, ``survey_year`` and ``content``) where they lie.
+    Of a repeated code the first line of the sheet counts, even if its wages are missing. Lines without a
+    code are left out, as are rows without a file.
+    """
+    wages = ", ".join(f"{name} double" for name in domain.WAGE_COLUMNS)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for book in batch.itertuples():
+                lines = [
+                    (book.workbook_id, place, line["OCC_CODE"].text, line["OCC_TITLE"].text if "OCC_TITLE" in line else None)
+                    + tuple(wage_of(line.get(name)) for name in domain.WAGE_COLUMNS)
+                    for place, line in enumerate(first_sheet(book.content))
+                    if "OCC_CODE" in line and line["OCC_CODE"].text
+                ]
+                if lines:
+                    yield pd.DataFrame(lines, columns=["workbook_id", "line", "OCC_CODE", "OCC_TITLE", *domain.WAGE_COLUMNS])
+
+    files = workbooks.where(F.col("content").isNotNull()).select("workbook_id", "content")
+    lines = files.mapInPandas(read, f"workbook_id long, line long, OCC_CODE string, OCC_TITLE string, {wages}")
+    first = lines.groupBy("workbook_id", "OCC_CODE").agg(
+        F.min_by(F.struct("OCC_TITLE", *domain.WAGE_COLUMNS), "line").alias("first"))
+    years = workbooks.groupBy("workbook_id").agg(F.min("survey_year").alias("survey_year"))
+    return first.join(years, "workbook_id").select("workbook_id", "survey_year", "OCC_CODE", "first.*")
+
+
 def enrich_postings(
     clean: DataFrame, bench: DataFrame, title_to_code: dict[str, str] | None = None
 ) -> DataFrame:
@@ -490,6 +531,12 @@ def wage_benchmark_typed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return StageStore(spark).write_read("wage_benchmark_typed", typed.select(*BENCHMARK_COLUMNS))
 
 
+def benchmark_workbook_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the earlier yearly benchmarks from their workbooks; store and return the typed table."""
+    typed = benchmark_from_workbooks(read_table(spark, data_dir, "wage_workbooks"))
+    return StageStore(spark).write_read("benchmark_from_workbooks", typed)
+
+
 def enrich_postings_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the cleaned adverts, store the table and its coverage report, return the stored table."""
     enriched = load_enriched(spark, data_dir).select(*ENRICHED_COLUMNS)

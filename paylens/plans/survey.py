@@ -19,7 +19,7 @@ from paylens.functions import columns as C
 from paylens.operators import summaries as S
 from paylens.operators.quantiles import attach_row, quantiles
 from paylens.sources import schemas
-from paylens.sources.tables import file_columns, read_table, StageStore
+from paylens.sources.tables import StageStore, file_columns, read_csv, read_table
 
 PAY = "CompUSD"
 ROLE = "primary_role"
@@ -71,6 +71,11 @@ def load_survey_2025(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_survey_2025(read_table(spark, data_dir, "survey_2025"), read_table(spark, data_dir, "currency_rates"))
 
 
+def survey_2025_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The 2025 survey from the CSV files in which it is published, typed like the survey table."""
+    return read_csv(spark, path, schemas.SURVEY_2025, multi_line=True)
+
+
 def load_survey_2023(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_survey_2023(read_table(spark, data_dir, "survey_2023"))
 

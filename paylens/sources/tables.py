@@ -25,8 +25,11 @@ from paylens.sources import schemas
 
 OUTPUT_DIR_CONF = "paylens.output.dir"
 
-# Tokens that a CSV export uses for a missing answer; read as NULL.
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "NULL", "null", "#N/A")
+# Words that a CSV export uses for a missing answer; read as NULL.
+MISSING_TOKENS = (
+    "", "NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None",
+    "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -99,11 +102,12 @@ def read_csv(
 ) -> DataFrame:
     """Headered CSV with quoted fields, typed by column name.
 
-    Every column is read as text; a cell holding one of ``missing_tokens``
-    becomes NULL and the rest are converted with ``try_cast``, so a stray value
-    turns into NULL instead of failing the job.  Columns of ``schema`` absent
-    from the file come back as typed NULLs.  ``multi_line`` is opt-in because
-    it stops Spark from splitting a file across tasks.
+    Every column is read as text. A cell that is exactly one of ``missing_tokens``
+    becomes NULL; all other text stays as it is, white space and line breaks
+    included. Other types are converted with ``try_cast``, so a stray value
+    turns into NULL instead of failing the job. Columns of ``schema`` absent
+    from the file come back as typed NULLs. ``multi_line`` allows line breaks in
+    quoted cells; it is opt-in because each file is then read by one task.
     """
     raw = (
         spark.read.option("header", True)
@@ -111,18 +115,16 @@ def read_csv(
         .option("multiLine", multi_line)
         .csv(path)
     )
-    tokens = F.array(*[F.lit(t) for t in missing_tokens])
     out: list[Column] = []
     for field in schema.fields:
         if field.name not in raw.columns:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         text = F.col(f"`{field.name}`")
-        present = F.when(~F.array_contains(tokens, F.trim(text)), text)
-        if isinstance(field.dataType, T.StringType):
-            out.append(present.alias(field.name))
-        else:
-            out.append(F.trim(present).try_cast(field.dataType).alias(field.name))
+        present = F.when(~text.isin(*missing_tokens), text)
+        if not isinstance(field.dataType, T.StringType):
+            present = F.trim(present).try_cast(field.dataType)
+        out.append(present.alias(field.name))
     return raw.select(*out)
 
 
