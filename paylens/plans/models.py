@@ -9,12 +9,15 @@ squared error, which is twice the residual.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,16 +27,18 @@ from paylens.ml import evaluate as EV
 from paylens.ml import features as FT
 from paylens.ml import treeshap as TS
 from paylens.plans import survey as SV
-from paylens.plans.postings import load_enriched
+from paylens.plans.postings import SALARY, add_posting_fields, load_enriched, load_postings
 from paylens.sources.tables import StageStore, input_state, read_table
 
 SEED = 42
-FIT_PARTITIONS = 64
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 BOOSTED_TREES = 100
 BOOSTED_DEPTH = 6
 BOOSTED_RATE = 0.3
+TUNED_DEPTHS = (4, 6)
+TUNED_RATES = (0.1, 0.3)
+TUNING_FOLDS = 3
 SURVEY_TREES = 300
 SURVEY_RATE = 0.05
 SURVEY_SAMPLING = 0.8
@@ -47,12 +52,13 @@ def boosted(trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH, rate: float
 
 
 def spread_for_fitting(df: DataFrame, key: str) -> DataFrame:
-    """The rows in a set number of partitions by ``key``, in a fixed order.
+    """The rows dealt by ``key`` to a number of partitions that follows from their number, in a fixed order.
 
     Sampling in forests and boosting depends on how rows are dealt, so the same rows give the same model
-    on any cluster.
+    on any cluster. A fit runs thousands of short jobs over these partitions: their number grows with the
+    square root of the rows, so that neither the tasks of a job nor the rows of a task become too many.
     """
-    return df.repartition(FIT_PARTITIONS, key).sortWithinPartitions(key)
+    return df.repartition(1 + math.isqrt(df.count() // 1_000), key).sortWithinPartitions(key)
 
 
 @dataclass
@@ -94,6 +100,37 @@ def compare_models(data: PostingData, models: dict) -> tuple[DataFrame, str]:
     return table, best
 
 
+def tune_boosted(data: PostingData, trees: int = BOOSTED_TREES) -> DataFrame:
+    """Cross-validated error of the boosted model per tree depth and learning rate, over the training rows.
+
+    A row's fold is a hash of its advert id, so every pair sees the same folds. The best pair (ties: the
+    smaller depth, then the smaller rate) and the default pair are fitted on all training rows and measured
+    on the test rows.
+    """
+    pairs = [(depth, rate) for depth in sorted(TUNED_DEPTHS) for rate in sorted(TUNED_RATES)]
+    model = boosted(trees)
+    search = CrossValidator(
+        estimator=model,
+        estimatorParamMaps=[{model.maxDepth: depth, model.stepSize: rate / 2} for depth, rate in pairs],
+        evaluator=RegressionEvaluator(metricName="rmse"),
+        numFolds=TUNING_FOLDS, foldCol="fold", parallelism=len(pairs))
+    fold = F.pmod(F.xxhash64(F.lit("fold"), "job_id", F.lit(SEED)), F.lit(TUNING_FOLDS)).cast("int")
+    found = search.fit(data.train.withColumn("fold", fold))
+    errors = [float(error) for error in found.avgMetrics]
+    best = min(zip(errors, pairs))[1]
+    fitted = {best: found.bestModel}
+    default = (BOOSTED_DEPTH, BOOSTED_RATE)
+    if default != best:
+        fitted[default] = boosted(trees).fit(data.train)
+    tested = {pair: EV.regression_metrics(m.transform(data.test)).first() for pair, m in fitted.items()}
+    rows = [
+        (*pair, error, pair == best, *((tested[pair].rmse, tested[pair].r2) if pair in tested else (None, None)))
+        for error, pair in zip(errors, pairs)
+    ]
+    return data.train.sparkSession.createDataFrame(
+        rows, "max_depth int, learning_rate double, cv_rmse double, is_best boolean, test_rmse double, test_r2 double")
+
+
 def importance_table(spark: SparkSession, names: list[str], models: dict, k: int = 20) -> DataFrame:
     """Top-k normalised importances per tree model, ties by feature ascending."""
     rows = []
@@ -187,6 +224,21 @@ def predict_ranges(saved: SavedModel, profiles: DataFrame, n_drivers: int = 3) -
     )
 
 
+def impute_salaries(saved: SavedModel, postings: DataFrame) -> DataFrame:
+    """Estimated yearly pay of every advert that names none, with a range of one test error.
+
+    Adverts are encoded like those the model was fitted on: a country outside its list counts as ``Other``,
+    and titles and skills that it does not know set nothing. Repeated adverts stay.
+    """
+    unpaid = add_posting_fields(postings.where(F.col(SALARY).isNull()))
+    encoded = unpaid.select("job_id", "job_title_short", "job_country", "seniority", saved.vocab.vector().alias("features"))
+    pay = F.col("prediction")
+    return saved.model.transform(encoded).select(
+        "job_id", "job_title_short", "job_country", "seniority", pay.alias("imputed_salary"),
+        F.greatest(pay - saved.rmse, F.lit(0.0)).alias("low"), (pay + saved.rmse).alias("high"),
+    )
+
+
 def explain_predictions(saved: SavedModel, profiles: DataFrame, n_drivers: int = 3) -> DataFrame:
     """One row per request and feature that its profile sets: a readable label and its rank by importance."""
     drivers = predict_ranges(saved, profiles, n_drivers=len(saved.names))
@@ -322,6 +374,16 @@ def predict_salary_ranges_query(spark: SparkSession, data_dir: str) -> DataFrame
     return predict_ranges(load_salary_model(spark, data_dir), read_table(spark, data_dir, "pay_profiles"))
 
 
+def impute_missing_salaries_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the adverts without a salary probably pay, by the saved advert model."""
+    return impute_salaries(load_salary_model(spark, data_dir), load_postings(spark, data_dir))
+
+
+def tune_salary_model_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tree depth and learning rate suit the boosted advert model best."""
+    return tune_boosted(posting_data(spark, data_dir))
+
+
 def explain_salary_predictions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each request profile gets its prediction: the features it sets, strongest first, in words."""
     return explain_predictions(load_salary_model(spark, data_dir), read_table(spark, data_dir, "pay_profiles"))
