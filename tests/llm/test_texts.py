@@ -78,3 +78,13 @@ def test_benchmark_items_are_found_also_reworded(spark, odd_docs, answer):
     table = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_items(table, benchmark).collect()} == {(3, 5), (9, 7)}
     assert drop_contaminated(odd_docs, benchmark).count() == 10
+
+
+def test_copies_of_a_large_benchmark_are_all_found(spark):
+    random.seed(8)
+    words = [f"w{i}" for i in range(6000)]
+    items = [random.choices(words, k=38) for _ in range(700)]
+    docs = [random.choices(words, k=90) + item + random.choices(words, k=90) for item in items]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_items(table, benchmark).collect()} == {(i, i) for i in range(700)}
