@@ -1,6 +1,6 @@
 """Benchmark passages in a corpus, also reworded ones, by latent semantic retrieval.
 
-A randomised singular value decomposition of the passages' TF-IDF
+Benchmark items are cut into passages. A randomised singular value decomposition of the passages' TF-IDF
 vectors, computed on executors, gives every group of passages a latent space of its own. A group has no more
 passages than its space has dimensions, so none loses a part in it. Windows of every document are placed in
 these spaces, and those that hold enough of a passage's weight make its item a candidate. A candidate is
@@ -26,9 +26,9 @@ from paylens.llm.common import WORD, drop_ids, read_corpus
 RANK, ROUNDS = 64, 3
 #: Letters of benchmark items searched at a time; a longer benchmark is worked off in blocks.
 BLOCK_LETTERS = 1_000_000
-#: Words per half window; windows overlap by half.
-HALF_WINDOW = 24
-#: Least part of a passage's weight in a candidate window. Two windows cover a copy of up to 64 words, so one has half of it or more.
+#: Words per passage at most, and per half window; windows overlap by half. Two windows cover a whole passage.
+PASSAGE_WORDS, HALF_WINDOW = 64, 24
+#: Least part of a passage's weight in a candidate window. One window of a full copy has half of it or more.
 COVERAGE = 0.3
 #: Words of documents placed in the latent spaces at a time.
 BATCH_WORDS = 30_000
@@ -132,7 +132,9 @@ class ItemSearch:
     def __init__(self, spark: SparkSession, ids: list[int], items: list[np.ndarray], answers: list[np.ndarray], idf: np.ndarray) -> None:
         self.ids, self.items, self.answers = ids, items, answers
         self.counts = [Counter(item.tolist()) for item in items]
-        owners, vectors = np.arange(len(items)), passage_vectors(items, idf)
+        cut = [np.array_split(item, math.ceil(len(item) / PASSAGE_WORDS)) for item in items]
+        owners = np.repeat(np.arange(len(items)), [len(passages) for passages in cut])
+        vectors = passage_vectors([passage for passages in cut for passage in passages], idf)
         groups = [slice(start, start + RANK) for start in range(0, len(vectors), RANK)]
         terms = [np.unique(np.concatenate([places for places, _, _ in vectors[group]])) for group in groups]
         edges = np.cumsum([0, *map(len, terms)])

@@ -88,3 +88,13 @@ def test_copies_of_a_large_benchmark_are_all_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     table = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_items(table, benchmark).collect()} == {(i, i) for i in range(700)}
+
+
+def test_copies_of_long_benchmark_items_are_found(spark):
+    random.seed(9)
+    words = [f"w{i}" for i in range(6000)]
+    items = [random.choices(words, k=size) for size in (65, 600, 1200, 3000)]
+    docs = [random.choices(words, k=90) + item + random.choices(words, k=90) for item in items] + [random.choices(words, k=900)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_items(table, benchmark).collect()} == {(i, i) for i in range(4)}
