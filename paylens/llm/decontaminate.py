@@ -34,6 +34,8 @@ COVERAGE = 0.3
 BATCH_WORDS = 30_000
 #: Share of an item's words found in order: sure from the first value, with its answer from the second.
 SURE_SHARE, LEAST_SHARE = 0.8, 0.6
+#: Rarest words that stand for the answer of an item whose answer would be the item itself.
+RARE_WORDS = 3
 
 
 def word_places(texts: list[str | None], vocabulary: dict[str, int]) -> list[np.ndarray]:
@@ -196,7 +198,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``share`` is the part of the item's words that the document has in the same order nearby: at least 0.8,
     or at least 0.6 if the answer is there word for word. The answer is the benchmark's ``answer`` column
-    if it has one, else the last sentence of the item. Items without words are left out; NULL and empty
+    if it has one, else the last sentence of the item, or its rarest words if it has only one sentence. Items without words are left out; NULL and empty
     documents hold none.
     """
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
@@ -223,6 +225,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             continue
         counts, documents = document_counts(docs, vocabulary, text_col)
         idf = np.array([math.log((1 + documents) / (1 + counts.get(word, 0))) + 0.1 for word in vocabulary])
+        for i in kept:
+            if np.array_equal(answers[i], passages[i]):
+                answers[i] = passages[i][np.sort(np.argsort(-idf[passages[i]], kind="stable")[:RARE_WORDS])]
         search = ItemSearch(
             docs.sparkSession, [rows[i].item_id for i in kept], [passages[i] for i in kept], [answers[i] for i in kept], idf
         )

@@ -98,3 +98,16 @@ def test_copies_of_long_benchmark_items_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
     table = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_items(table, benchmark).collect()} == {(i, i) for i in range(4)}
+
+
+def test_reworded_copies_of_one_sentence_are_found(spark):
+    random.seed(10)
+    words = [f"w{i}" for i in range(4000)]
+    item, common = random.choices(words, k=30), ["and", "so", "it", "was"]
+    item[::3] = [common[i % 4] for i in range(10)]
+    reworded = [f"other{i}" if i % 3 == 0 else word for i, word in enumerate(item)]
+    docs = [random.choices(words, k=80) + common for _ in range(40)]
+    docs[6][20:50] = reworded
+    benchmark = spark.createDataFrame([(1, " ".join(item) + ".")], "item_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(doc)) for i, doc in enumerate(docs)], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_items(table, benchmark).collect()] == [(6, 1)]
