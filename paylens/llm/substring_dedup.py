@@ -75,9 +75,11 @@ def text_pieces(data: bytes) -> tuple[np.ndarray, ...] | None:
         inverse = np.uint64(pow(int(FACTOR), -1, 1 << 64))
         down = np.cumprod(np.full(len(data), inverse))
         contents = mixed((sums[stops - 1 + LENGTH] - sums[starts]) * down[starts] + counts.astype(np.uint64))
-    # Equal strings inside one piece need the key's part twice within reach of the piece.
-    near = np.clip(starts[:, None] + np.arange(PARTS), 0, len(parts) - 1)
-    repeats = ((parts[near] == keys[:, None]).sum(axis=1) > 1) | (counts > PARTS)
+    # Equal strings inside one piece need the key's part twice among the parts of all its strings.
+    ahead = np.arange(2 * PARTS - 1)
+    near = np.minimum(starts[:, None] + ahead, len(parts) - 1)
+    held = (parts[near] == keys[:, None]) & (ahead < counts[:, None] + (PARTS - 1))
+    repeats = (held.sum(axis=1) > 1) | (counts > PARTS)
     return keys.view(np.int64), contents.view(np.int64), starts, counts, repeats
 
 

@@ -52,13 +52,8 @@ def test_near_copies_are_linked_and_others_are_not(spark):
     assert all(classes[i] == i for i in range(40)) and {classes[i] for i in range(40, 65)} == {40}
 
 
-def test_repeated_passages_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(substring_dedup, "SORTED_PIECES", 40)
-    random.seed(3)
-    passages = ["".join(random.choices("abcdef gh", k=random.choice((90, 130, 400)))) for _ in range(8)]
-    noise = lambda: "".join(random.choices("xyz w", k=random.randint(1, 150)))
-    rows = [(i, "".join(random.choice(passages) if random.random() < 0.6 else noise() for _ in range(5))) for i in range(80)]
-    rows += [(100, "ab" * 900), (101, "abc" * 400 + "ab" * 200), (102, ("x" * 70 + "y") * 30)]
+def without_repeats(rows):
+    """What remains of each text, by looking up every string among all earlier ones."""
     seen, expected = set(), {}
     for i, text in rows:
         data, gone = text.encode(), bytearray(len(text.encode()))
@@ -67,5 +62,25 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch):
                 gone[k : k + 100] = b"\1" * 100
             seen.add(data[k : k + 100])
         expected[i] = bytes(b for b, g in zip(data, gone) if not g)
+    return expected
+
+
+def test_repeated_passages_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SORTED_PIECES", 40)
+    random.seed(3)
+    passages = ["".join(random.choices("abcdef gh", k=random.choice((90, 130, 400)))) for _ in range(8)]
+    noise = lambda: "".join(random.choices("xyz w", k=random.randint(1, 150)))
+    rows = [(i, "".join(random.choice(passages) if random.random() < 0.6 else noise() for _ in range(5))) for i in range(80)]
+    rows += [(100, "ab" * 900), (101, "abc" * 400 + "ab" * 200), (102, ("x" * 70 + "y") * 30)]
+    expected = without_repeats(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     assert {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()} == expected
+
+
+def test_short_lines_repeated_in_a_row_match_brute_force(spark):
+    random.seed(12)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    line = lambda size: "".join(random.choices(letters, k=size))
+    rows = [(i, line(random.randint(0, 150)) + line(30 + i % 39) * (3 + i % 3) + line(random.randint(0, 150))) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()} == without_repeats(rows)
