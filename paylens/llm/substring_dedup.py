@@ -6,7 +6,8 @@ per byte of the longest document. Here three steps leave little to sort, and bou
 1. Every 100-byte string is filed under the smallest hash of its 32-byte parts. Neighbouring strings mostly
    share it and form one piece, so equal strings always lie in pieces of the same key. A piece equal to an
    earlier one is removed whole, without looking at its bytes.
-2. Only pieces whose key has other, different pieces (the edges of repeated passages) are cut out.
+2. Only pieces whose key has other, different pieces (the edges of repeated passages) are cut out. Where a
+   key has very many, as around a line that most texts hold, each of their strings is filed under its own hash.
 3. Their strings are put in order column by column: each of 100 rounds puts one symbol in front of every
    suffix, updates the collection's order and marks where neighbours still share their whole prefix. Strings
    that share all 100 symbols are equal; the earliest stays.
@@ -30,6 +31,10 @@ PARTS = LENGTH - PART + 1
 PIECE_STRINGS = 256
 #: Pieces put in order together, if their keys allow: sets the memory a task needs.
 SORTED_PIECES = 20_000
+#: Different pieces of one key that are still put in order together; beyond, their strings are filed singly.
+KEY_PIECES = 1_000
+#: Single strings that a task gathers before it passes on the earliest of equal ones.
+GATHERED_STRINGS = 100_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -134,6 +139,26 @@ def repeats_among(pieces: pd.DataFrame) -> pd.DataFrame:
     return joined_spans(ids[later], starts[later], starts[later] + LENGTH)
 
 
+def single_strings(strings: list[tuple[int, int, bytes]]) -> Iterator[pd.DataFrame]:
+    """Strings as pieces of their own, keyed by their hash, from tuples of id, start and bytes.
+
+    Of equal strings only the earliest is passed on to be compared. The others are certain to repeat: they
+    come joined, with ``stop`` set.
+    """
+    first: dict[bytes, tuple[int, int]] = {}
+    gone = []
+    for doc_id, start, data in sorted(strings, key=lambda string: string[:2]):
+        if first.setdefault(data, (doc_id, start)) != (doc_id, start):
+            gone.append((doc_id, start))
+    keys = pd.util.hash_array(np.array(list(first), dtype=object), categorize=False).view(np.int64)
+    ids, starts = zip(*first.values())
+    yield pd.DataFrame({"key": keys, "id": ids, "start": starts, "data": list(first), "stop": 0})
+    if gone:
+        ids, starts = np.array(gone, dtype=np.int64).T
+        spans = joined_spans(ids, starts, starts + LENGTH)
+        yield spans.assign(key=mixed(spans["id"].to_numpy().astype(np.uint64)).view(np.int64), data=b"")
+
+
 def piece_table(docs: DataFrame) -> DataFrame:
     """The pieces of all texts, from a table of ``id`` and ``text``.
 
@@ -180,22 +205,34 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         .repartition("key")
         .withColumn("place", F.rank().over(same))
         .withColumn("differ", F.min("content").over(filed) != F.max("content").over(filed))
+        .withColumn("crowded", F.count(F.when(F.col("place") == 1, 1)).over(filed) > KEY_PIECES)
     )
     repeated = (F.col("stop") > 0) | (F.col("place") > 1)
     stop = F.when(F.col("stop") > 0, F.col("stop")).when(F.col("place") > 1, F.col("start") + F.col("strings") + (LENGTH - 1))
-    marks = stored(pieces.where(repeated | F.col("differ") | F.col("within")).select("id", "start", stop.alias("stop"), "strings", "key"))
+    marks = stored(pieces.where(repeated | F.col("differ") | F.col("within")).select("id", "start", stop.alias("stop"), "strings", "key", "crowded"))
 
     def cut_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        single: list[tuple[int, int, bytes]] = []
         for batch in batches:
-            for doc_id, text, starts, strings, keys in batch.itertuples(index=False):
+            for doc_id, text, starts, strings, keys, crowded in batch.itertuples(index=False):
                 data = (text or "").encode("utf-8", "replace")
+                for a, n in zip(starts[crowded].tolist(), strings[crowded].tolist()):
+                    single += [(doc_id, k, data[k : k + LENGTH]) for k in range(a, a + n)]
+                starts, strings, keys = starts[~crowded], strings[~crowded], keys[~crowded]
                 parts = [data[a : a + n + LENGTH - 1] for a, n in zip(starts, strings)]
-                yield pd.DataFrame({"key": keys, "id": doc_id, "start": starts, "data": parts})
+                yield pd.DataFrame({"key": keys, "id": doc_id, "start": starts, "data": parts, "stop": 0})
+                if len(single) >= GATHERED_STRINGS:
+                    yield from single_strings(single)
+                    single = []
+        if single:
+            yield from single_strings(single)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = pd.DataFrame()
         for batch in batches:
-            waiting = pd.concat([waiting, batch], ignore_index=True)
+            certain = batch["stop"] > 0
+            yield batch.loc[certain, ["id", "start", "stop"]]
+            waiting = pd.concat([waiting, batch[~certain]], ignore_index=True)
             if len(waiting) >= SORTED_PIECES:
                 whole = waiting["key"] != waiting["key"].iloc[-1]  # the last key may go on in the next batch
                 if whole.any():
@@ -204,9 +241,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         if len(waiting):
             yield repeats_among(waiting)
 
-    wanted = marks.where("stop is null").groupBy("id").agg(*(F.collect_list(name).alias(name) for name in ("start", "strings", "key")))
-    cut_pieces = docs.join(wanted, "id").select("id", "text", "start", "strings", "key")
-    edges = cut_pieces.mapInPandas(cut_out, "key long, id long, start int, data binary").repartition("key").sortWithinPartitions("key")
+    wanted = marks.where("stop is null").groupBy("id").agg(*(F.collect_list(name).alias(name) for name in ("start", "strings", "key", "crowded")))
+    cut_pieces = docs.join(wanted, "id").select("id", "text", "start", "strings", "key", "crowded")
+    edges = cut_pieces.mapInPandas(cut_out, "key long, id long, start int, data binary, stop int").repartition("key").sortWithinPartitions("key")
     compared = edges.mapInPandas(compare, "id long, start int, stop int")
     return marks.where("stop is not null").select("id", "start", "stop").unionByName(compared)
 

@@ -84,3 +84,24 @@ def test_short_lines_repeated_in_a_row_match_brute_force(spark):
     rows = [(i, line(random.randint(0, 150)) + line(30 + i % 39) * (3 + i % 3) + line(random.randint(0, 150))) for i in range(900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     assert {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()} == without_repeats(rows)
+
+
+def test_pieces_around_a_frequent_line_are_compared_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "KEY_PIECES", 20, raising=False)
+    monkeypatch.setattr(substring_dedup, "GATHERED_STRINGS", 20_000, raising=False)
+    monkeypatch.setattr(substring_dedup, "SORTED_PIECES", 40)
+    large_groups, compared = spark.sparkContext.accumulator(0), substring_dedup.repeats_among
+
+    def counted(pieces):
+        large_groups.add(int((pieces.groupby("key").size() > 100).sum()))
+        return compared(pieces)
+
+    monkeypatch.setattr(substring_dedup, "repeats_among", counted)
+    random.seed(13)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    noise = lambda: "".join(random.choices(letters, k=120))
+    lines = ["".join(random.choices(letters, k=size)) for size in (60, 130)]
+    rows = [(i, noise() + lines[i % 2] + noise()) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()} == without_repeats(rows)
+    assert large_groups.value == 0
