@@ -38,7 +38,7 @@ class UrlRule:
 def site_rule(verdict: str, site: str) -> UrlRule:
     """A rule for a host with its subdomains, where the URL's path starts with the rule's path."""
     host, slash, path = site.partition("/")
-    whole = URL_WORD.findall(host) + [w for w in re.findall(r"(?<![a-z0-9])[a-z0-9]+(?=[^a-z0-9])", slash + path)]
+    whole = URL_WORD.findall(host) + [w for w in re.findall(r"(?<![a-z0-9])[a-z0-9]+(?=[^a-z0-9])", (slash + path).translate(LOWER))]
     return UrlRule(verdict, rf"(?:[^/]*\.)?{re.escape(host)}{re.escape(slash + path)}", tuple(whole), site)
 
 

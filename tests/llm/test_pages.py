@@ -7,7 +7,7 @@ import hashlib
 import random
 
 from paylens.llm.main_text import extract_main_text
-from paylens.llm.url_rules import judge_urls
+from paylens.llm.url_rules import judge_urls, site_rule
 from paylens.llm.warc import page_of, read_archives, write_archives
 
 
@@ -28,6 +28,12 @@ def test_url_verdicts(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(rows).collect()} == expected
 
 
+def test_site_rules_with_capitals_in_their_path(spark):
+    rows = spark.createDataFrame([("http://example.org/Docs/1",), ("http://example.org/docs/1",)], "url string")
+    found = judge_urls(rows, (site_rule("block", "example.org/Docs/"),)).collect()
+    assert [r.verdict for r in found] == ["block", "allow"]
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>t</title><script>var t='</p>';</script></head><body><nav><a href='/'>Home</a></nav>"
