@@ -1,80 +1,5 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
+"""Makes the shared fixtures known to every test below this folder."""
 
-The folder holding ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd`` comes from
-the ``TEST_DATA_DIR`` environment variable.
-"""
+from spark_checks import data_root, same_rows, spark
 
-from __future__ import annotations
-
-import math
-import os
-import sys
-import tempfile
-
-import pytest
-
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-
-@pytest.fixture(scope="session")
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark():
-    from pyspark.sql import SparkSession
-
-    scratch = tempfile.mkdtemp(prefix="paylens-test-")
-    session = (
-        SparkSession.builder.master("local[8]")
-        .appName("paylens-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-def _norm(v):
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if hasattr(v, "item") and not isinstance(v, (list, dict)):
-        try:
-            return v.item()
-        except (AttributeError, ValueError):
-            return v
-    return v
-
-
-def _key(row):
-    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9, abs_tol: float = 1e-6):
-    """Multiset equality of row tuples, floats compared with a tolerance."""
-    a = sorted(([_norm(v) for v in r] for r in actual), key=_key)
-    e = sorted(([_norm(v) for v in r] for r in expected), key=_key)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_), f"width {ra} vs {re_}"
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
-                assert va is not None and ve is not None, f"{ra} vs {re_}"
-                assert math.isclose(float(va), float(ve), rel_tol=rel, abs_tol=abs_tol), f"{ra} vs {re_}"
-            else:
-                assert va == ve, f"{ra} vs {re_}"
-
-
-@pytest.fixture(scope="session")
-def same_rows():
-    return assert_same_rows
+__all__ = ["data_root", "same_rows", "spark"]

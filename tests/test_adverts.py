@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows
+from spark_checks import assert_same_rows
 from paylens import domain
 from paylens.functions import columns as C
 from paylens.plans import postings as PO
