@@ -112,12 +112,14 @@ def slice_starts(docs: DataFrame, id_col: str) -> list[int]:
     return sorted({row["first"], *row["cuts"]}) if row["cuts"] else []
 
 
-def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
+def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id", added: dict[str, Column] | None = None) -> DataFrame:
     """Adds ``next``, a struct of ``columns`` of the row with the next larger id; the last row's next is the first.
 
+    ``added`` names further columns. They are worked out after the shuffle, so that it does not carry them.
+
     Rows go to slices of the id order, which tasks work off one by one. The first row of every slice goes to the
     slice before it too, so every row meets its successor without a sort of all rows in one task. Rows that
-    repeat an id follow each other in any order.
+    repeat an id follow each other in any order. The columns ``slice``, ``number``, ``guest`` and ``next`` must be free.
     """
     starts = slice_starts(docs, id_col)
     ids = F.coalesce(F.col(id_col).cast("long"), F.lit(SMALLEST_ID))
@@ -126,10 +128,11 @@ def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> Da
     at = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda low, step: F.when(F.get(cuts, low + step) <= ids, low + step).otherwise(low))
     home = F.struct(F.lit(False).alias("guest"), at.alias("number"))
     before = F.struct(F.lit(True).alias("guest"), F.pmod(at - 1, F.lit(max(1, len(starts)))).alias("number"))
-    rows = docs.select(F.struct("*").alias("row"), F.explode(F.when(F.get(cuts, at) == ids, F.array(home, before)).otherwise(F.array(home))).alias("slice"))
-    order = Window.partitionBy("slice.number").orderBy("slice.guest", f"row.{id_col}")
-    following = F.lead(F.struct(*(F.col(f"row.`{name}`") for name in columns))).over(order)
-    return rows.withColumn("next", following).where(~F.col("slice.guest")).select("row.*", "next")
+    homes = F.when(F.get(cuts, at) == ids, F.array(home, before)).otherwise(F.array(home))
+    rows = docs.withColumn("slice", F.explode(homes)).select("*", "slice.number", "slice.guest").drop("slice")
+    rows = rows.repartition("number").withColumns(added or {})
+    following = F.lead(F.struct(*columns)).over(Window.partitionBy("number").orderBy("guest", id_col))
+    return rows.withColumn("next", following).where(~F.col("guest")).drop("number", "guest")
 
 
 def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,10 +143,11 @@ def compare_with_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     (``near_edited``) and to the next document's (``near_next``). A NULL text counts as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("fingerprint", winnowed(F.col("text")))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     size, half = F.char_length("text"), F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), size - half), F.substring(F.col("next.text"), F.lit(1), half))
-    found = with_next(texts, ["text", "fingerprint"], "id").select("*", size.cast("long").alias("n_chars"), edited.alias("edited"))
+    found = with_next(texts, ["text", "fingerprint"], "id", {"fingerprint": winnowed(F.col("text"))})
+    found = found.select("*", size.cast("long").alias("n_chars"), edited.alias("edited"))
     return found.withColumn("edited_fingerprint", winnowed(F.col("edited"))).select(
         F.col("id").alias(id_col),
         "n_chars",
