@@ -211,9 +211,9 @@ def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> dict[bytes,
         return {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines)}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def codec(vocabulary: Broadcast) -> ByteBpe:
-    """The codec of a vocabulary, kept by each Python worker from task to task."""
+    """The codec of a vocabulary, kept by each Python worker from task to task; only the latest, as its words fill memory."""
     return ByteBpe(vocabulary.value)
 
 
