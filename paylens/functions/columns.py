@@ -243,3 +243,13 @@ def feature_label(name: str, titles: Sequence[str]) -> str:
         if rest != name and rest in known:
             return words + rest
     return name
+
+
+def decode_one_hot(columns: Sequence[str], prefix: str) -> Column:
+    """Name of the row's largest column, the first of equals, without ``prefix``; NULL where all are NULL.
+
+    Turns the 0/1 columns that encode one choice back into that choice.
+    """
+    values = F.array(*(F.col(f"`{name}`").cast("double") for name in columns))
+    names = F.array(*(F.lit(name.removeprefix(prefix)) for name in columns))
+    return F.get(names, (F.array_position(values, F.array_max(values)) - 1).cast("int"))

@@ -2,16 +2,16 @@
 
 The vocabulary of a feature table (which flag columns exist) is fitted once
 from bounded driver-side lists: the distinct titles, the 20 commonest
-countries and skills, the seniority levels.  Encoding is then one ``select``
-of native expressions into an array that becomes an ML vector, so it runs
-inside whole-stage code generation, and request profiles are encoded by the
-same expressions.
+countries and skills, the seniority levels.  A row then names the features it
+sets, and an index of all names turns them into a sparse ML vector.  Request
+profiles are encoded in the same way.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,51 +52,39 @@ class PostingVocabulary:
     def table(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.entries(), VOCAB_SCHEMA)
 
-    def expressions(self, profile: bool = False) -> list[Column]:
-        """One 0/1 double per feature.
+    def set_features(self, profile: bool = False) -> Column:
+        """Names of the features that a row may set; those outside the vocabulary are for ``encode`` to leave out.
 
         For advert rows a NULL title reads 'Unknown' and a country outside the
         top list (or NULL) sets the Other flag.  For request profiles
         (``profile=True``) an unknown value sets nothing; ``Other`` is a choice of its own.
         """
-        title = F.col("job_title_short")
+        title, country = F.col("job_title_short"), F.col("job_country")
         if not profile:
             title = F.coalesce(title, F.lit("Unknown"))
-        country = F.col("job_country")
-        exprs: list[Column] = [title == t for t in self.titles]
-        exprs += [country == c for c in self.countries]
-        if profile:
-            exprs.append(country == "Other")
-        else:
-            exprs.append(~F.coalesce(country.isin(*self.countries), F.lit(False)) if self.countries else F.lit(True))
-        exprs += [F.col("seniority") == s for s in self.levels]
-        exprs += [F.col(f) for f in self.FLAGS]
-        exprs += [F.array_contains(F.col("skills_list"), s) for s in self.skills]
-        return [F.coalesce(e, F.lit(False)).cast("double") for e in exprs]
-
-    def vector(self, profile: bool = False) -> Column:
-        return array_to_vector(F.array(*self.expressions(profile)))
-
-
-# Most distinct normalised titles the vocabulary takes; one feature each.
-MAX_TITLES = 10_000
+            country = F.when(country.isin(*self.countries), country).otherwise("Other") if self.countries else F.lit("Other")
+        single = [F.concat(F.lit("job_title_short_"), title), F.concat(F.lit("job_country_grp_"), country),
+                  F.concat(F.lit("seniority_"), F.col("seniority")), *(F.when(F.col(f), f) for f in self.FLAGS)]
+        skills = F.transform("skills_list", lambda skill: F.concat(F.lit("skill_"), skill))
+        return F.array_compact(F.concat(F.array(*single), F.coalesce(skills, F.array().cast("array<string>"))))
+
+    def encode(self, df: DataFrame, output: str = "features", profile: bool = False,
+               names: list[str] | None = None) -> DataFrame:
+        """Add ``output``: a sparse 0/1 vector over ``names`` (all features unless given), in their order.
+
+        The names are looked up in one shared index, so neither the plan nor a
+        row's vector grows with the vocabulary.
+        """
+        index = CountVectorizerModel.from_vocabulary(names or self.names(), inputCol="__set", outputCol=output)
+        return index.setBinary(True).transform(df.withColumn("__set", self.set_features(profile))).drop("__set")
 
 
-def _bounded_distinct(one_column: DataFrame, limit: int) -> list:
-    """Sorted distinct values of a one-column frame, refusing more than ``limit``.
+def fit_posting_vocabulary(enriched: DataFrame, countries: int = 20, skills: int = 20) -> PostingVocabulary:
+    """Fit the advert vocabulary: every normalised title and seniority, and the commonest countries and skills.
 
-    At most ``limit + 1`` values reach the driver; more than ``limit`` raises
-    instead of building an unbounded feature list.
+    The names come to the driver, which holds one weight per feature of every fitted model anyway.
     """
-    values = [r[0] for r in one_column.distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} distinct values in {one_column.columns[0]}; not a bounded domain")
-    return sorted(values)
-
-
-def fit_posting_vocabulary(enriched: DataFrame, countries: int = 20, skills: int = 20) -> PostingVocabulary:
-    """Fit the advert vocabulary; every list is bounded by the domain or by its k."""
-    titles = _bounded_distinct(enriched.select(F.coalesce("job_title_short", F.lit("Unknown"))), MAX_TITLES)
+    titles = sorted(r[0] for r in enriched.select(F.coalesce("job_title_short", F.lit("Unknown"))).distinct().collect())
     top_countries = S.top_values(enriched, "job_country", countries)
     levels = sorted(r[0] for r in enriched.select("seniority").where(F.col("seniority").isNotNull())
                     .distinct().collect())
@@ -107,7 +95,7 @@ def fit_posting_vocabulary(enriched: DataFrame, countries: int = 20, skills: int
 
 def encode_postings(enriched: DataFrame, vocab: PostingVocabulary, label: str = "salary_year_avg") -> DataFrame:
     """Feature vector ``features``, label ``label`` and the split key ``job_id`` per advert."""
-    return enriched.select("job_id", F.col(label).alias("label"), "seniority", vocab.vector().alias("features"))
+    return vocab.encode(enriched).select("job_id", F.col(label).alias("label"), "seniority", "features")
 
 
 def split_flag(key: Column, seed: int = 42, test: float = 0.2) -> Column:

@@ -9,17 +9,20 @@ squared error, which is twice the residual.
 
 from __future__ import annotations
 
+import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from paylens.domain import TITLE_TO_OCC
 from paylens.functions import columns as C
@@ -31,6 +34,8 @@ from paylens.plans.postings import SALARY, add_posting_fields, load_enriched, lo
 from paylens.sources.tables import StageStore, input_state, read_table
 
 SEED = 42
+# Partitions of the rows that a model is fitted on, at least.
+LEAST_FITTING_PARTS = 8
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 BOOSTED_TREES = 100
@@ -58,7 +63,7 @@ def spread_for_fitting(df: DataFrame, key: str) -> DataFrame:
     on any cluster. A fit runs thousands of short jobs over these partitions: their number grows with the
     square root of the rows, so that neither the tasks of a job nor the rows of a task become too many.
     """
-    return df.repartition(1 + math.isqrt(df.count() // 1_000), key).sortWithinPartitions(key)
+    return df.repartition(max(LEAST_FITTING_PARTS, math.isqrt(df.count() // 1_000)), key).sortWithinPartitions(key)
 
 
 @dataclass
@@ -66,6 +71,12 @@ class PostingData:
     vocab: FT.PostingVocabulary
     train: DataFrame
     test: DataFrame
+    rows: DataFrame | None = None
+
+    def release(self) -> None:
+        """Give back the memory of the stored rows."""
+        if self.rows is not None:
+            self.rows.unpersist()
 
 
 def posting_data(spark: SparkSession, data_dir: str) -> PostingData:
@@ -73,16 +84,22 @@ def posting_data(spark: SparkSession, data_dir: str) -> PostingData:
     vocab = FT.fit_posting_vocabulary(enriched)
     encoded = FT.encode_postings(enriched, vocab).withColumn("is_test", FT.split_flag(F.col("job_id"), SEED))
     encoded = spread_for_fitting(encoded, "job_id").persist()
-    return PostingData(vocab, encoded.where(~F.col("is_test")), encoded.where(F.col("is_test")))
+    return PostingData(vocab, encoded.where(~F.col("is_test")), encoded.where(F.col("is_test")), encoded)
 
 
 def fit_regressors(data: PostingData) -> dict:
-    return {
-        "linear": LinearRegression(regParam=0.0, elasticNetParam=0.0).fit(data.train),
+    """The three fitted regressors. They are fitted side by side, as the boosted one's many short jobs leave cores idle."""
+    data.train.count()  # stores the rows before three fits ask for them
+    regressors = {
+        "linear": LinearRegression(regParam=0.0, elasticNetParam=0.0),
         "random_forest": RandomForestRegressor(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH,
-                                               featureSubsetStrategy="all", seed=SEED).fit(data.train),
-        "boosted": boosted().fit(data.train),
+                                               featureSubsetStrategy="all", seed=SEED),
+        "boosted": boosted(),
     }
+    with ThreadPoolExecutor(len(regressors)) as pool:
+        fits = {name: pool.submit(inheritable_thread_target(data.train.sparkSession)(regressor.fit), data.train)
+                for name, regressor in regressors.items()}
+        return {name: fit.result() for name, fit in fits.items()}
 
 
 def compare_models(data: PostingData, models: dict) -> tuple[DataFrame, str]:
@@ -205,16 +222,13 @@ def predict_ranges(saved: SavedModel, profiles: DataFrame, n_drivers: int = 3) -
         F.col("remote").alias("job_work_from_home"), F.lit(False).alias("job_no_degree_mention"),
         F.col("skills").alias("skills_list"),
     )
-    flags = F.array(*vocab.expressions(profile=True))
-    encoded = prof.select("request_id", flags.alias("__flags"))
-    encoded = encoded.withColumn("features", array_to_vector("__flags"))
-    scored = saved.model.transform(encoded)
     imp = saved.model.featureImportances.toArray()
-    order = sorted(range(len(saved.names)), key=lambda i: (-float(imp[i]), i))
-    ranked_names = F.array(*[F.lit(saved.names[i]) for i in order])
-    ranked_flags = F.array(*[F.col("__flags")[i] for i in order])
-    set_names = F.filter(F.zip_with(ranked_names, ranked_flags, lambda n, f: F.when(f > 0, n)), lambda x: x.isNotNull())
-    any_set = F.exists("__flags", lambda f: f > 0)
+    ranked = [saved.names[i] for i in sorted(range(len(saved.names)), key=lambda i: (-float(imp[i]), i))]
+    encoded = vocab.encode(vocab.encode(prof, profile=True), "__ranked", profile=True, names=ranked)
+    scored = saved.model.transform(encoded)
+    names = F.from_json(F.lit(json.dumps(ranked)), "array<string>")
+    set_names = F.array_compact(F.transform(vector_to_array("__ranked"), lambda flag, i: F.when(flag > 0, F.get(names, i))))
+    any_set = F.size(set_names) > 0
     pred = F.when(any_set, F.col("prediction"))
     return scored.select(
         "request_id", pred.alias("prediction"),
@@ -231,7 +245,7 @@ def impute_salaries(saved: SavedModel, postings: DataFrame) -> DataFrame:
     and titles and skills that it does not know set nothing. Repeated adverts stay.
     """
     unpaid = add_posting_fields(postings.where(F.col(SALARY).isNull()))
-    encoded = unpaid.select("job_id", "job_title_short", "job_country", "seniority", saved.vocab.vector().alias("features"))
+    encoded = saved.vocab.encode(unpaid).select("job_id", "job_title_short", "job_country", "seniority", "features")
     pay = F.col("prediction")
     return saved.model.transform(encoded).select(
         "job_id", "job_title_short", "job_country", "seniority", pay.alias("imputed_salary"),
@@ -284,11 +298,8 @@ def seniority_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out adverts scored by a 100-tree forest classifier of seniority (stratified 80/20)."""
     enriched = load_enriched(spark, data_dir).where(F.col("seniority").isNotNull())
     vocab = FT.fit_posting_vocabulary(enriched)
-    names = vocab.names()
-    keep = [i for i, n in enumerate(names) if not n.startswith("seniority_")]
-    flags = F.array(*vocab.expressions())
-    rows = enriched.select("job_id", "seniority", flags.alias("__flags"))
-    rows = rows.withColumn("features", array_to_vector(F.array(*[F.col("__flags")[i] for i in keep])))
+    names = [name for name, kind, _ in vocab.entries() if kind != "seniority"]
+    rows = vocab.encode(enriched, names=names).select("job_id", "seniority", "features")
     split = spread_for_fitting(FT.stratified_test_flag(rows, "seniority", F.col("job_id"), SEED), "job_id").persist()
     indexer = StringIndexer(inputCol="seniority", outputCol="label", stringOrderType="alphabetAsc").fit(split)
     train = indexer.transform(split.where(~F.col("is_test")))
@@ -330,7 +341,7 @@ def feature_table(enriched: DataFrame, vocab: FT.PostingVocabulary) -> DataFrame
     data values (titles may differ only in letter case), and Spark column
     names are case-insensitive.
     """
-    return enriched.select("job_id", "salary_year_avg", F.array(*vocab.expressions()).alias("features"))
+    return vocab.encode(enriched).select("job_id", "salary_year_avg", vector_to_array("features").alias("features"))
 
 
 def encode_posting_features_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,6 +363,7 @@ def posting_salary_models_query(spark: SparkSession, data_dir: str) -> DataFrame
     best_rows = models[best].transform(data.test).select(
         "job_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
     store.write("best_model_predictions", best_rows, fmt="csv")
+    data.release()
     return table
 
 
@@ -361,6 +373,7 @@ def posting_feature_importance_query(spark: SparkSession, data_dir: str) -> Data
     out = importance_table(spark, data.vocab.names(),
                            {"random_forest": models["random_forest"], "boosted": models["boosted"]})
     StageStore(spark).write("feature_importance", out, fmt="csv")
+    data.release()
     return out
 
 

@@ -74,7 +74,7 @@ def test_estimates_and_tuning_of_the_advert_model(spark, monkeypatch):
     adverts = spark.createDataFrame(paid + unpaid, schema)
     enriched = add_posting_fields(adverts.where("salary_year_avg is not null"))
     vocab = fit_posting_vocabulary(enriched)
-    rows = enriched.select("job_id", F.col("salary_year_avg").alias("label"), vocab.vector().alias("features")).persist()
+    rows = vocab.encode(enriched).select("job_id", F.col("salary_year_avg").alias("label"), "features").persist()
     data = M.PostingData(vocab, rows.where("job_id % 5 > 0"), rows.where("job_id % 5 = 0"))
     saved = M.SavedModel("", M.boosted(trees=2, depth=1).fit(data.train), vocab.names(), vocab, 1e5, 0.5)
     found = M.impute_salaries(saved, adverts).orderBy("job_id").collect()
