@@ -3,15 +3,16 @@
 Every licence phrase is indexed by its rarest words, measured over the whole corpus, and by where in the
 phrase they stand. A text is searched for those words only. Each hit, less its position in the phrase,
 gives the place where the phrase would have to start; the other words are then compared at their places.
-Short phrases must match whole. Long notices may differ in some words but must hold their key phrase.
+Short phrases must match whole. A long notice is laid around its key phrase, which must stand whole; some of its
+other words may differ.
 All of it is column expressions over each row's own words: nothing is shuffled but the word counts.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +49,8 @@ NOTICES = (
     Notice("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee", "permission to use copy modify"),
 )
-#: Rare words of each notice that are looked up, and the share of its weight that must be in place.
-LOOKED_UP, LEAST_SHARE = 3, 0.8
+#: The share of a notice's weight that must be in place.
+LEAST_SHARE = 0.8
 
 
 def rarity(docs: DataFrame, words_col: str, vocabulary: set[str]) -> dict[str, float]:
@@ -79,22 +80,19 @@ def starts_of(words: Column, hits: Column, phrase: list[str], anchor: int) -> Co
     return F.transform(F.filter(hits, stands), lambda hit: hit - anchor)
 
 
-def notice_share(words: Column, hits: Column, notice: list[str], weight: dict[str, float]) -> Column:
-    """The largest share of the notice's weight that stands in place around any of the rare words."""
+def notice_share(words: Column, key_starts: Column, notice: list[str], key: list[str], weight: dict[str, float]) -> Column:
+    """The largest share of the notice's weight that stands in place around any place of its key phrase."""
     total = sum(weight[word] for word in notice)
-    rarest = sorted(range(len(notice)), key=lambda k: (-weight[notice[k]], k))[:LOOKED_UP]
+    before = next(k for k in range(len(notice)) if notice[k : k + len(key)] == key)
 
-    def share_around(anchor: int) -> Callable[[Column], Column]:
-        def share(hit: Column) -> Column:
-            found = F.lit(0.0)
-            for k, word in enumerate(notice):
-                found = found + F.when(F.get(words, hit + (k - anchor)) == word, weight[word]).otherwise(0.0)
-            return found / total
+    def share(start: Column) -> Column:
+        found = F.lit(0.0)
+        for k, word in enumerate(notice):
+            place = start + (k - before)
+            found = found + F.when((place >= 0) & (F.get(words, place) == word), weight[word]).otherwise(0.0)
+        return found / total
 
-        return share
-
-    shares = [F.array_max(F.transform(hits_of(words, hits, notice[k]), share_around(k))) for k in rarest]
-    return F.coalesce(F.greatest(*shares), F.lit(0.0))
+    return F.coalesce(F.array_max(F.transform(key_starts, share)), F.lit(0.0))
 
 
 def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -109,13 +107,11 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     notices = [(notice, notice.text.split(), notice.key.split()) for notice in NOTICES]
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
     vocabulary = {w for _, text, key in notices for w in text + key} | {w for phrase, _ in phrases for w in phrase}
-    words = F.regexp_extract_all(F.lower(F.coalesce(text_col, F.lit(""))), F.lit(WORD_PATTERN), 0)
+    words = F.regexp_extract_all(F.translate(F.coalesce(text_col, F.lit("")), ascii_uppercase, ascii_lowercase), F.lit(WORD_PATTERN), 0)
     weight = rarity(docs.select(words.alias("words")), "words", vocabulary)
 
     rarest = lambda phrase: max(range(len(phrase)), key=lambda k: (weight[phrase[k]], -k))
     looked_up = {phrase[rarest(phrase)] for phrase, _ in phrases} | {key[rarest(key)] for *_, key in notices}
-    for _, text, _ in notices:
-        looked_up |= set(sorted(text, key=lambda w: -weight[w])[:LOOKED_UP])
     place = F.transform("words", lambda word, i: F.when(word.isin(*sorted(looked_up)), i))
     # The row travels as one struct, so its own column names cannot clash with the working columns.
     found = docs.select(F.struct("*").alias("row"), words.alias("words")).withColumn("hits", F.array_compact(place))
@@ -124,8 +120,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     places = [starts_of(w, hits_of(w, hits, phrase[rarest(phrase)]), phrase, rarest(phrase)) for phrase, _ in phrases]
     found = found.withColumn("places", F.array(*places)).withColumn("all_places", F.flatten("places"))
     shares = [
-        F.when(F.size(starts_of(w, hits_of(w, hits, key[rarest(key)]), key, rarest(key))) > 0, notice_share(w, hits, text, weight))
-        .otherwise(0.0)
+        notice_share(w, starts_of(w, hits_of(w, hits, key[rarest(key)]), key, rarest(key)), text, key, weight)
         for _, text, key in notices
     ]
     none = F.array(*[F.lit(0.0) for _ in notices])

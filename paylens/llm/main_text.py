@@ -41,8 +41,9 @@ CLOSED_BY = {
     "td": frozenset(["td", "th", "tr"]),
     "th": frozenset(["td", "th", "tr"]),
     "option": frozenset(["option"]),
-    "head": frozenset(["body"]),
 }
+#: What may stand in a page's head; anything else ends it, as its closing tag and that of the body may be missing.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 ATTRIBUTE_WORD = re.compile(r"[a-z]{2,}")
 #: Words at the start of page furniture in the languages of the examples.
 NOTICE = re.compile(
@@ -79,7 +80,13 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(text, path, hints, self.linked))
         self.parts, self.linked = [], 0
 
+    def end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.close_last()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
@@ -108,6 +115,8 @@ class BlockParser(HTMLParser):
             self.links = 0
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not self.unseen:
             self.parts.append(data)
             if self.links:

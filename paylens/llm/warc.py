@@ -146,8 +146,12 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     """The records of all archives below ``path``, in splits of any size.
 
     Columns are those of ``RECORDS``. The digest and size are computed from the stored payload; a
-    revisit carries those of the record it refers to. Bytes that belong to no record raise an error.
+    revisit carries those of the record it refers to. Bytes that belong to no record raise an error. So do files
+    whose name ends in ``.gz``: Spark would unpack them before their bytes can be scanned; rename them first.
     """
+    packed = [name for name in spark.read.text(path).inputFiles() if name.lower().endswith(".gz")]
+    if packed:
+        raise ValueError(f"{len(packed)} archives have names that end in .gz, such as {packed[0]}; rename them without it")
     pieces = (
         spark.read.option("encoding", "ISO-8859-1")
         .option("lineSep", MAGIC.decode("latin-1"))

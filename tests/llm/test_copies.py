@@ -52,6 +52,23 @@ def test_near_copies_are_linked_and_others_are_not(spark):
     assert all(classes[i] == i for i in range(40)) and {classes[i] for i in range(40, 65)} == {40}
 
 
+def test_no_link_is_lost_in_families_on_one_template(spark):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(5000)}"
+    rows = []
+    for family in range(8):
+        base = [word() for _ in range(200)]
+        for _ in range(50):  # most pairs are a little below the threshold, some above it
+            text = list(base)
+            for place in rng.sample(range(40), rng.randint(1, 3)):
+                text[place * 5] = word()
+            rows.append((len(rows), " ".join(text)))
+    shingles = [set(zip(*(text.split()[k:] for k in range(5)))) for _, text in rows]
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    close = [(i, j) for i in range(len(rows)) for j in range(i) if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j])]
+    assert len(close) > 1000 and all(classes[i] == classes[j] for i, j in close)
+
+
 def without_repeats(rows):
     """What remains of each text, by looking up every string among all earlier ones."""
     seen, expected = set(), {}

@@ -6,6 +6,8 @@ import base64
 import hashlib
 import random
 
+import pytest
+
 from paylens.llm.main_text import extract_main_text
 from paylens.llm.url_rules import judge_urls, site_rule
 from paylens.llm.warc import page_of, read_archives, write_archives
@@ -67,3 +69,17 @@ def test_archives_round_trip_in_small_splits(spark, tmp_path):
         assert row.record_type == ("response" if first == row.page else "revisit")
         assert row.refers_to == (None if first == row.page else f"urn:page:{first}")
         assert row.payload is None if first != row.page else bytes(row.payload) == data
+
+
+def test_pages_without_optional_tags(spark):
+    article = "<article><h1>The bridge</h1><p>The river had risen during the night, and the lower meadows stood under water.</p></article>"
+    heads = ["<head><title>x</title></head><body>", "<head><title>x</title><meta charset=utf-8>", "<title>x</title>", "<!doctype html><html><head><style>p {}</style>\n<nav><a href=/>Home</a></nav>"]
+    rows = spark.createDataFrame([(i, head + article) for i, head in enumerate(heads)], "page_id long, html string")
+    found = {r.text for r in extract_main_text(rows).collect()}
+    assert found == {"The bridge\nThe river had risen during the night, and the lower meadows stood under water."}
+
+
+def test_archives_that_spark_would_unpack_are_refused(spark, tmp_path):
+    (tmp_path / "a.warc.gz").write_bytes(b"")
+    with pytest.raises(ValueError, match="rename"):
+        read_archives(spark, str(tmp_path))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 import tiktoken
 
 from paylens.llm.decontaminate import drop_contaminated, find_items
-from paylens.llm.licences import scan_licences
+from paylens.llm.licences import NOTICES, scan_licences
 from paylens.llm.tokenize import ByteBpe, encode_and_decode, read_ranks
 from paylens.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -50,6 +51,17 @@ def test_licence_phrases_and_notices(spark, odd_docs):
     assert odd[0] == (0, "w") and odd[3] == (1, "w")
 
 
+def test_notices_with_changed_words(spark):
+    notice = next(notice for notice in NOTICES if notice.label == "isc")
+    words, rows = notice.text.split(), []
+    key = range(len(notice.key.split()))
+    for changed in combinations([k for k in range(len(words)) if k not in key], 2):
+        rows.append((" ".join("x" if k in changed else word for k, word in enumerate(words)),))
+    rows = [("before " * (i % 3) + text,) for i, (text,) in enumerate(rows)]
+    found = scan_licences(spark.createDataFrame(rows, "text string")).collect()
+    assert all(row.labels == "isc" and 0.8 <= row.score < 1 for row in found)
+
+
 def test_toxicity_on_held_out_rows(spark, odd_docs):
     random.seed(2)
     words, bad = [f"w{i}" for i in range(500)], ["vile", "rotten"]
