@@ -154,8 +154,8 @@ def merge_words(words: list[bytes], ranks: dict[bytes, int]) -> list[bytes]:
 class ByteBpe:
     """Encoder and decoder for one vocabulary; keeps the ids of words it has seen."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], kept: int = KEPT) -> None:
+        self.ranks, self.kept = ranks, kept
         self.tokens = {i: token for token, i in ranks.items()}
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}  # by what follows a space, up to the next space
@@ -175,7 +175,7 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of whole texts as packed little-endian 32-bit integers; NULL is the empty text."""
         for kept in (self.words, self.parts):
-            if len(kept) > KEPT:
+            if len(kept) > self.kept:
                 kept.clear()
         heads, tails = [], []
         for text in texts:
@@ -212,28 +212,29 @@ def read_ranks(folder: str | None = None, name: str = VOCABULARY) -> dict[bytes,
 
 
 @lru_cache(maxsize=1)
-def codec(vocabulary: Broadcast) -> ByteBpe:
+def codec(vocabulary: Broadcast, kept: int) -> ByteBpe:
     """The codec of a vocabulary, kept by each Python worker from task to task; only the latest, as its words fill memory."""
-    return ByteBpe(vocabulary.value)
+    return ByteBpe(vocabulary.value, kept)
 
 
-def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text") -> DataFrame:
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", kept_words: int = KEPT) -> DataFrame:
     """Adds ``token_ids`` and ``decoded`` to every row.
 
     ``token_ids`` holds the ids as packed little-endian unsigned 32-bit integers, the form in which token
     files for training are stored; ``decoded`` the bytes they stand for. NULL and empty texts have no ids.
-    Columns of these names in the input are replaced.
+    Columns of these names in the input are replaced. Each Python worker keeps the ids of ``kept_words`` words, in
+    about 300 bytes each; fewer take less memory and more time.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("token_ids binary, decoded binary")
     def coded(texts: pd.Series) -> pd.DataFrame:
-        bpe = codec(vocabulary)
+        bpe = codec(vocabulary, kept_words)
         ids = [packed for i in range(0, len(texts), TEXTS) for packed in bpe.encode(texts.iloc[i : i + TEXTS].tolist())]
         return pd.DataFrame({"token_ids": ids, "decoded": [bpe.decode(x) for x in ids]})
 
-    kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("token_ids", "decoded")]
-    return docs.withColumn("coded text", coded(text_col)).select(*kept, "coded text.*")
+    others = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("token_ids", "decoded")]
+    return docs.withColumn("coded text", coded(text_col)).select(*others, "coded text.*")
 
 
 def token_digests_query(spark: SparkSession, data_dir: str) -> DataFrame:
