@@ -17,6 +17,9 @@ from paylens.llm.near_dedup import drop_near_copies
 from paylens.llm.tokenize import encode_and_decode, read_ranks
 from paylens.llm.toxicity import drop_toxic
 
+#: Words whose ids a Python worker keeps; few, as the workers of earlier stages still hold their own memory.
+KEPT_WORDS = 100_000
+
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
@@ -42,7 +45,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def with_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents with their token ids, and the text as decoded from them."""
-    coded = encode_and_decode(docs, read_ranks())
+    coded = encode_and_decode(docs, read_ranks(), kept_words=KEPT_WORDS)
     return coded.withColumn("decoded", coded["decoded"].cast("string"))
 
 
