@@ -173,7 +173,8 @@ def skill_stats(s25: DataFrame) -> DataFrame:
     members = _catalogue_members(s25)
     pay = S.members_versus_rest(s25, SV.PAY, members, catalogue.select(F.col("entry").alias("group")))
     # Satisfaction and counts: one aggregate over the table, one column per entry.
-    used = s25.select(members.alias("__m"), "JobSat", *{col for col, _ in domain.SKILL_CATALOGUES.values()})
+    score = F.when(~F.isnan("JobSat"), F.col("JobSat")).alias("JobSat")
+    used = s25.select(members.alias("__m"), score, *{col for col, _ in domain.SKILL_CATALOGUES.values()})
     exploded = used.select(F.explode("__m").alias("entry"), "JobSat")
     per_entry = exploded.groupBy("entry").agg(
         F.count(F.lit(1)).alias("n_users"),
