@@ -7,7 +7,8 @@ import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORD = re.compile(r"\w+")
 
@@ -45,6 +46,11 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def text_digest(text_col: str) -> Column:
+    """A 256-bit digest of a text; a NULL text has that of the empty one."""
+    return F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
+
+
 def drop_ids(docs: DataFrame, removed: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the rows whose id is in ``removed``; rows with a NULL id stay."""
     return docs.join(removed.select(id_col).distinct(), id_col, "left_anti").select(docs.columns)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import WORD, drop_ids, read_corpus
+from paylens.llm.common import WORD, read_corpus, text_digest
 
 #: Dimensions of a latent space, which is also the number of passages in it, and rounds of subspace iteration.
 RANK, ROUNDS = 64, 3
@@ -249,8 +249,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return drop_ids(docs, find_items(docs, benchmark), "doc_id")
+    """``docs`` without the documents that hold a benchmark item.
+
+    Documents are told apart by a digest of their text, so a NULL or repeated id changes nothing.
+    """
+    texts = docs.select(text_digest("text").alias("digest"), "text")
+    found = find_items(texts, benchmark, "digest").select("digest").distinct()
+    return docs.join(found, text_digest("text") == F.col("digest"), "left_anti")
 
 
 def benchmark_passages_query(spark: SparkSession, data_dir: str) -> DataFrame:

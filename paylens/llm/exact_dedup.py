@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paylens.llm.common import drop_ids, read_corpus, stored
+from paylens.llm.common import read_corpus, stored, text_digest
 
 #: Digests broadcast at most; one row each, so the broadcast stays under a megabyte.
 FREQUENT = 1_000
@@ -53,8 +53,7 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Texts are compared as they are; a NULL text equals the empty one. Rows that repeat an id and its
     text are one document: they stay or go together.
     """
-    digest = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256))
-    groups = copy_groups(docs.select(F.col(id_col), digest.alias("text_digest")), id_col, "text_digest")
+    groups = copy_groups(docs.select(F.col(id_col), text_digest(text_col).alias("text_digest")), id_col, "text_digest")
     return groups.select(
         id_col,
         "keep_id",
@@ -65,8 +64,22 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of every text."""
-    return drop_ids(docs, exact_copies(docs, id_col, text_col).where(~F.col("kept")), id_col)
+    """``docs`` with one row of every text: that with the largest id, whichever if the id repeats too.
+
+    An id that repeats with another text is another document. A row with a NULL id stays only if no row with
+    the same text has an id.
+    """
+    judged = exact_copies(docs, id_col, text_col).select(
+        F.col(id_col).alias("own id"), F.col("text_sha256").alias("own digest"), F.col("kept").alias("stays")
+    )
+    times = judged.groupBy("own id", "own digest", "stays").agg(F.count(F.lit(1)).alias("times seen"))
+    special = stored(times.where("not stays or `times seen` > 1"))
+    same = F.col(id_col).eqNullSafe(F.col("own id")) & (F.lower(F.hex(text_digest(text_col))) == F.col("own digest"))
+    single = docs.join(special, same, "left_anti")
+    repeated = special.where("stays").select("own id", "own digest")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, same).dropDuplicates(["own digest"]).select(docs.columns))
 
 
 def exact_copies_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ is broadcast to score any number of texts where they lie.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylens.llm.common import WORD, drop_ids, mixed, read_corpus
+from paylens.llm.common import WORD, mixed, read_corpus
 
 #: Features are hashed into this many coordinates.
 BITS = 22
@@ -133,12 +133,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     return ToxicityModel({row.place: row.weight for row in fitted.collect()})
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """Adds ``score``, from 0 to 1, and ``predicted``, 1 for scores of 0.5 or more.
-
-    NULL and empty texts get the score of a text without any feature. Columns of these names are replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def text_scorer(spark: SparkSession, model: ToxicityModel) -> Callable[..., Column]:
+    """A column function that gives the score of a text."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -146,16 +143,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
             parts = [texts.iloc[i : i + 500].tolist() for i in range(0, len(texts), 500)]
             yield pd.Series(np.concatenate([shared.value.scores(part) for part in parts] or [np.zeros(0)]))
 
+    return scored
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """Adds ``score``, from 0 to 1, and ``predicted``, 1 for scores of 0.5 or more.
+
+    NULL and empty texts get the score of a text without any feature. Columns of these names are replaced.
+    """
     kept = [F.col(f"`{name}`") for name in docs.columns if name.lower() not in ("score", "predicted")]
-    found = docs.withColumn("toxicity of the text", scored(text_col))
+    found = docs.withColumn("toxicity of the text", text_scorer(docs.sparkSession, model)(text_col))
     score = F.col("toxicity of the text")
     return found.select(*kept, score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that a model fitted on ``labels`` finds toxic."""
-    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels))
-    return drop_ids(docs, scored.where("predicted = 1"), "doc_id")
+    """``docs`` without the documents that a model fitted on ``labels`` finds toxic.
+
+    Every row is judged by its own text, so rows with a NULL or repeated id are no exception.
+    """
+    return docs.where(text_scorer(docs.sparkSession, fit_toxicity(docs, labels))("text") < 0.5)
 
 
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
