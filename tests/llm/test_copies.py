@@ -122,3 +122,19 @@ def test_pieces_around_a_frequent_line_are_compared_in_small_groups(spark, monke
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     assert {r.doc_id: bytes(r.kept) for r in substring_dedup.remove_repeats(docs).collect()} == without_repeats(rows)
     assert large_groups.value == 0
+
+
+def test_leaders_are_broadcast_or_shuffled_with_the_same_links(spark, monkeypatch):
+    rng = random.Random(9)
+    rows = []
+    for _ in range(10):
+        base = [f"w{rng.randrange(5000)}" for _ in range(150)]
+        for _ in range(8):
+            text = list(base)
+            text[rng.randrange(150)] = "changed"
+            rows.append((len(rows), " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = lambda: sorted((r.doc_id, r.class_id) for r in near_dedup.near_copies(docs).collect())
+    broadcast = classes()
+    monkeypatch.setattr(near_dedup, "BROADCAST_BYTES", -1)
+    assert classes() == broadcast == [(i, i - i % 8) for i in range(80)]
