@@ -3,22 +3,20 @@
 Each distinct shingle of five words arrives at random registers in a Poisson process whose rate is its
 weight; a register keeps the first arrival, and a text stops once no later arrival can win. Two sketches
 agree in a register with the probability Jaccard similarity of their texts. Texts that agree in a whole
-band of registers are candidates. To keep large groups cheap, each is compared with one leader of its bucket, and
-only texts that are not like it go on to another leader. Candidates are verified on their whole texts, and the
-links are joined into classes.
+band of registers meet in a bucket. There every two of them are compared by all their shingles, unless other
+texts already connect them, so that a large family of copies stays cheap. The links are joined into classes.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from paylens.llm.common import drop_ids, hashed_words, mixed, read_corpus, stored
 from paylens.llm.exact_dedup import copy_groups
@@ -28,10 +26,10 @@ SIMILARITY = 0.8
 #: A pair at the threshold shares no band with a probability of 0.00003.
 BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: Rows of ids that are still broadcast to the texts; beyond, both are shuffled.
-BROADCAST_ROWS = 200_000
-#: Bytes of leaders' texts that are still broadcast to the texts they are compared with.
-BROADCAST_BYTES = 16 << 20
+#: Bytes of ids and buckets that are still broadcast to the texts, and bytes that a row takes; beyond, both are shuffled.
+BROADCAST_BYTES, ROW_BYTES = 16 << 20, 80
+#: Shingles that a task compares at a time; the texts of a larger bucket are dealt to several blocks.
+BLOCK_SHINGLES = 500_000
 
 
 def weighted_shingles(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -77,7 +75,7 @@ def sketches(shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray, text
 
 
 def sketch_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: its id, a digest of its weighted shingles and one hash per band."""
+    """Per row: its id, the number of its shingles, a digest of them with their weights and one hash per band."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -91,10 +89,11 @@ def sketch_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 for k in range(BAND_REGISTERS):
                     bands = mixed(bands + registers[:, :, k])
                 digests = [hashlib.blake2b(s.tobytes() + w.tobytes(), digest_size=16).digest() for s, w in found]
-                yield pd.DataFrame({"id": part["id"].values, "digest": digests, "bands": list(bands.view(np.int64))})
+                sizes = [len(s) for s, _ in found]
+                yield pd.DataFrame({"id": part["id"].values, "size": sizes, "digest": digests, "bands": list(bands.view(np.int64))})
 
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return narrow.mapInPandas(sketched, "id long, digest binary, bands array<long>")
+    return narrow.mapInPandas(sketched, "id long, size long, digest binary, bands array<long>")
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -130,68 +129,89 @@ def connected_classes(links: DataFrame) -> DataFrame:
             return labels.select(F.col("a").alias("id"), F.col("label").alias("class_id"))
 
 
-@F.pandas_udf(DoubleType())
-def compared(left: pd.Series, right: pd.Series) -> pd.Series:
-    """The similarity of two texts."""
-    result = []
-    for start in range(0, len(left), 200):
-        pairs = zip(*(weighted_shingles(side.iloc[start : start + 200].tolist()) for side in (left, right)))
-        result += [similarity(a, b) for a, b in pairs]
-    return pd.Series(result, dtype=float)
+def joined_labels(texts: list[str | None], labels: np.ndarray, visitors: int = 0) -> np.ndarray:
+    """``labels`` after texts with a similarity of 0.8 or more have been given the same one.
 
-
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """A table of a few numbers per row, to be broadcast if it has no more than ``BROADCAST_ROWS`` rows."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
-def linked_pairs(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those pairs of ``leader`` and ``id`` whose texts have a similarity of 0.8 or more.
-
-    A large family has few leaders. Their texts are broadcast if they are small enough, and no text is shuffled.
-    Otherwise each text goes to its pairs, not the pairs to all texts: only texts that are compared are shuffled.
+    Each text is compared with all later ones whose label differs from its own. If the first ``visitors`` texts come
+    from elsewhere, only they are compared, and only with the others.
     """
-    leaders = texts.join(broadcast_if_few(candidates.select(F.col("leader").alias("id")).distinct()), "id", "left_semi")
-    if (leaders.agg(F.sum(F.octet_length("text"))).first()[0] or 0) <= BROADCAST_BYTES:
-        others = F.broadcast(leaders.toDF("leader", "other"))
-        pairs = texts.join(broadcast_if_few(candidates), "id").join(others, "leader")
-        return stored(pairs.where(compared("text", "other") >= SIMILARITY).select("leader", "id"))
-    ends = [F.struct(F.col(name).alias("own"), F.lit(side).alias("side")) for side, name in enumerate(("leader", "id"))]
-    asked = candidates.select("leader", F.col("id").alias("follower"), F.explode(F.array(*ends)).alias("asked")).select("leader", "follower", "asked.*")
-    fetched = texts.join(broadcast_if_few(asked), F.col("id") == F.col("own"))
-    text_of = lambda side: F.max(F.when(F.col("side") == side, F.col("text")))
-    pairs = fetched.groupBy("leader", "follower").agg(text_of(0).alias("text"), text_of(1).alias("other"))
-    return stored(pairs.where(compared("text", "other") >= SIMILARITY).select("leader", F.col("follower").alias("id")))
+    found, labels = list(weighted_shingles(texts)), labels.copy()
+    sizes, totals = np.array([len(s) for s, _ in found]), np.array([w.sum() for _, w in found])
+    starts, weights = np.cumsum(sizes) - sizes, np.concatenate([w for _, w in found])
+    codes = np.unique(np.concatenate([s for s, _ in found]), return_inverse=True)[1]
+    own = np.zeros(codes.max() + 1)
+    for i in range(visitors or len(texts)):
+        first = visitors or i + 1
+        others = first + np.flatnonzero(labels[first:] != labels[i])
+        if not len(others):
+            continue
+        mine = slice(starts[i], starts[i] + sizes[i])
+        own[codes[mine]] = weights[mine]
+        lengths = sizes[others]
+        places = np.arange(lengths.sum()) + np.repeat(starts[others] - (np.cumsum(lengths) - lengths), lengths)
+        a = own[codes[places]]
+        own[codes[mine]] = 0
+        shared = np.flatnonzero(a)
+        owners, a, b = np.repeat(np.arange(len(others)), lengths)[shared], a[shared], weights[places[shared]]
+        per_other = lambda values=None: np.bincount(owners, values, len(others))
+        like = per_other() / (sizes[i] + lengths - per_other()) >= SIMILARITY
+        if len(a) and max(weights[mine].max(), b.max()) > 1:
+            # Repeated shingles can lift the probability Jaccard similarity above the plain one, up to this bound.
+            only_a, only_b = totals[i] - per_other(a), totals[others] - per_other(b)
+            most = np.minimum(1 / (totals[i] / a + only_b[owners] / b), 1 / (totals[others][owners] / b + only_a[owners] / a))
+            for k in np.flatnonzero(~like & (per_other(most) >= SIMILARITY - 1e-9)):
+                like[k] = similarity(found[i], found[others[k]]) >= SIMILARITY
+        labels[np.isin(labels, labels[others[like]])] = labels[i]
+    return labels
+
+
+def links_in_block(block: pa.Table) -> pa.Table:
+    """Links that connect those classes of a block which have similar texts: the smallest one with each other."""
+    block = block.sort_by([("visitor", "descending"), ("own", "ascending")])
+    own = block["own"].to_numpy()
+    labels = joined_labels(block["text"].to_pylist(), own, int(np.sum(block["visitor"].to_numpy())))
+    links = pd.DataFrame({"a": pd.Series(own).groupby(labels).transform("min"), "b": own}).query("a < b")
+    return pa.Table.from_pandas(links.drop_duplicates(), preserve_index=False)
+
+
+def links_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links within all blocks of ``members``, which has the columns ``bucket``, ``block``, ``party``, ``visitor``, ``id`` and ``own``."""
+    few = members.count() * ROW_BYTES <= BROADCAST_BYTES
+    held = texts.join(F.broadcast(members) if few else members, "id")
+    return stored(held.groupBy("bucket", "block", "party").applyInArrow(links_in_block, "a long, b long"))
 
 
 def bucket_links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between texts that share a bucket, from a table of ``band``, ``bucket`` and ``id``.
+    """Links ``a``, ``b`` that connect all similar texts which share a bucket, from a table of ``bucket``, ``id`` and ``size``.
 
-    In every round the texts of a bucket are compared with the smallest id in it, the leader. The leader and the
-    texts that are like it leave the bucket, and the others go on with a new leader, until a round finds no link.
-    So a round takes one comparison per text and bucket at most, however large a family of texts is.
+    A bucket with many texts is dealt to blocks, and the texts of each block are compared. Most texts of the bucket
+    are then in one class; those that are not visit all its blocks. So any two texts of a bucket are connected or compared.
     """
-    bucket, found, compared_before = ["band", "bucket"], [], []
-    while True:
-        ends = members.groupBy(*bucket).agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-        met = stored(members.join(ends.where("leader < last"), bucket).where("id > leader").drop("last"))
-        candidates = met.select("leader", "id").distinct()
-        if found:
-            # Pairs that met in another bucket, or that are both like the same text, need no comparison.
-            like = reduce(DataFrame.unionByName, found).groupBy("id").agg(F.min("leader").alias("like"))
-            known = candidates.join(like, "id", "left").join(like.toDF("leader", "leader_like"), "leader", "left")
-            open_ = known.where(F.coalesce("like", "id") != F.coalesce("leader_like", "leader")).select("leader", "id")
-            candidates = open_.join(reduce(DataFrame.unionByName, compared_before), ["leader", "id"], "left_anti")
-        candidates = stored(candidates)
-        compared_before.append(candidates)
-        if not found:
-            involved = candidates.select("id").unionByName(candidates.select(F.col("leader").alias("id"))).distinct()
-            texts = stored(texts.join(broadcast_if_few(stored(involved)), "id", "left_semi"))
-        links = linked_pairs(candidates, texts)
-        found.append(links)
-        if links.isEmpty():
-            return reduce(DataFrame.unionByName, found).toDF("a", "b")
-        members = met.join(links, ["leader", "id"], "left_anti").select(*bucket, "id")
+    hashed = F.xxhash64("id")
+    blocks = F.ceil(F.sum("size") / BLOCK_SHINGLES)
+    buckets = members.groupBy("bucket").agg(
+        F.min("id").alias("first"), F.max("id").alias("last"), blocks.alias("blocks"),
+        F.sum(hashed.bitwiseAND(F.lit(0xFFFFFFFF))).alias("low"), F.sum(F.shiftrightunsigned(hashed, 32)).alias("high"),
+    )
+    # Buckets that hold the same texts are compared once.
+    buckets = buckets.where("first < last").groupBy("first", "last", "blocks", "low", "high").agg(F.min("bucket").alias("bucket"))
+    met = stored(members.join(buckets.select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(hashed, "blocks")))
+    links = links_of(met.select("bucket", "block", F.lit(0).alias("party"), F.lit(0).alias("visitor"), "id", F.col("id").alias("own")), texts)
+
+    split = met.where("blocks > 1")
+    if split.isEmpty():
+        return links
+    split = split.join(connected_classes(links), "id", "left").withColumn("own", F.coalesce("class_id", "id"))
+    split = stored(split.drop("class_id"))
+    largest = split.groupBy("bucket", "own").count().groupBy("bucket").agg(F.max_by("own", "count").alias("largest"))
+    strays = stored(split.join(largest, "bucket").where("own != largest"))
+    parties = strays.groupBy("bucket").agg(blocks.alias("parties"))
+    numbers = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    visitors = strays.drop("block").join(parties, "bucket").select(
+        "bucket", numbers("blocks").alias("block"), F.pmod(hashed, "parties").alias("party"), F.lit(1).alias("visitor"), "id", "own"
+    )
+    hosts = split.join(parties, "bucket").select("bucket", "block", numbers("parties").alias("party"), F.lit(0).alias("visitor"), "id", "own")
+    return links.unionByName(links_of(visitors.unionByName(hosts), texts))
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -205,7 +225,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     same = stored(copy_groups(sketched, "id", "digest", keep="smallest").select("id", "keep_id").distinct())
     distinct = sketched.join(same.where("id = keep_id").select("id"), "id", "left_semi")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    links = bucket_links(distinct.select("id", F.posexplode("bands").alias("band", "bucket")), texts)
+    links = bucket_links(distinct.select("id", "size", F.explode("bands").alias("bucket")), texts)
 
     classes = connected_classes(links).withColumnRenamed("id", "keep_id")
     class_id = F.coalesce("class_id", "keep_id")

@@ -69,6 +69,18 @@ def test_no_link_is_lost_in_families_on_one_template(spark):
     assert len(close) > 1000 and all(classes[i] == classes[j] for i, j in close)
 
 
+def test_texts_of_a_bucket_are_linked_through_any_of_them(spark, monkeypatch):
+    words = [f"w{i}" for i in range(130)]
+    chain = [(i, " ".join(words[8 * i : 8 * i + 100])) for i in range(4)]  # only neighbours are similar enough
+    rows = chain + [(9, "a text of its own with nothing in common")]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    members = texts.selectExpr("7L as bucket", "id", "100L as size")
+    for shingles in (500_000, 200, 50):
+        monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", shingles)
+        classes = near_dedup.connected_classes(near_dedup.bucket_links(members, texts)).collect()
+        assert sorted((r.id, r.class_id) for r in classes) == [(i, 0) for i in range(4)]
+
+
 def without_repeats(rows):
     """What remains of each text, by looking up every string among all earlier ones."""
     seen, expected = set(), {}
