@@ -17,7 +17,8 @@ attribution for tree ensembles", 2018).
 The tree table is read from the model's saved node data.  Its size is bounded
 by the model (trees times nodes), not by the data, and is checked before it
 is collected and broadcast.  Rows are processed where they live, with
-``mapInPandas``; :func:`mean_abs_attributions` has each task emit one partial
+``mapInPandas``, which looks up what a leaf adds for each way through its path;
+:func:`mean_abs_attributions` has each task emit one partial
 sum per feature, so only ``features x tasks`` rows are shuffled.
 """
 
@@ -25,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from math import factorial
 
 import numpy as np
@@ -37,6 +39,8 @@ from pyspark.sql import types as T
 
 # Cap on the elements of one (rows x leaves x path) block inside a task.
 BLOCK_ELEMENTS = 2_000_000
+# Largest table of attributions by followed nodes that a task keeps for a leaf group.
+TABLE_ELEMENTS = 8_000_000
 
 
 @dataclass
@@ -52,6 +56,18 @@ class LeafGroup:
     node_left: np.ndarray  # (L, P) True when the path goes left (x <= threshold)
     node_slot: np.ndarray  # (L, P) slot of the node's feature; -1 pads shorter paths
 
+    @property
+    def has_table(self) -> bool:
+        """Whether the paths are short enough to look attributions up."""
+        return (self.d * len(self.value)) << self.node_feat.shape[1] <= TABLE_ELEMENTS
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """(L, d, 2^P) attributions; bit k of the last index is set when a row follows the path's node k."""
+        width = self.node_feat.shape[1]
+        follows = (np.arange(1 << width)[:, None] >> np.arange(width) & 1).astype(bool)
+        return np.ascontiguousarray(_slot_attributions(follows[:, None], self).transpose(1, 2, 0))
+
 
 @dataclass
 class EnsemblePaths:
@@ -120,11 +136,10 @@ def build_paths(trees: list[dict[int, dict]], weights: list[float], n_features:
     return EnsemblePaths(n_features, base, groups)
 
 
-def _group_values(x: np.ndarray, g: LeafGroup, out: np.ndarray) -> None:
-    """Add the attributions of one leaf group for the rows ``x`` (n, features) into ``out``."""
-    n, d = x.shape[0], g.d
-    go_left = x[:, g.node_feat] <= g.node_thr[None]  # (n, L, P)
-    follows = (go_left == g.node_left[None]) | (g.node_slot < 0)[None]
+def _slot_attributions(follows: np.ndarray, g: LeafGroup) -> np.ndarray:
+    """(n, L, d) attributions of each leaf's slots, from whether a row follows each node of the path (n, L, P)."""
+    d = g.d
+    follows = follows | (g.node_slot < 0)[None]
     o = np.stack([np.all(follows | (g.node_slot != s)[None], axis=2) for s in range(d)], axis=2).astype(float)
     z = np.broadcast_to(g.z[None], o.shape)
     # Coefficients of prod_j (z_j + o_j t), lowest power first: (n, L, d+1).
@@ -144,18 +159,38 @@ def _group_values(x: np.ndarray, g: LeafGroup, out: np.ndarray) -> None:
             q[..., k - 1] = poly[..., k] - zi * q[..., k]
         q = np.where(oi[..., None] > 0, q, poly[..., :d] / zi[..., None])
         contrib[..., i] = g.value[None] * (oi - zi) * (q @ weights)
-    np.add.at(out, (np.arange(n)[:, None, None], g.feats[None]), contrib)
+    return contrib
+
+
+def _add_from_table(x: np.ndarray, g: LeafGroup, out: np.ndarray) -> None:
+    """Add the attributions of one leaf group for the rows ``x`` to ``out`` (features, rows), looked up in its table."""
+    tests, used = np.unique(np.stack([g.node_feat.ravel(), g.node_thr.ravel()]), axis=1, return_inverse=True)
+    goes_left = x.T[tests[0].astype(np.int64)] <= tests[1][:, None]
+    used = used.reshape(g.node_feat.shape)
+    step = max(1, BLOCK_ELEMENTS // len(x))
+    for lo in range(0, len(used), step):
+        nodes, left = used[lo:lo + step], g.node_left[lo:lo + step]
+        ways = np.zeros((len(nodes), len(x)), dtype=np.int32)
+        for k in range(nodes.shape[1]):
+            ways += (goes_left[nodes[:, k]] == left[:, k, None]) * np.int32(1 << k)
+        for leaf, way in enumerate(ways.astype(np.intp), lo):
+            for slot, feature in enumerate(g.feats[leaf]):
+                out[feature] += g.table[leaf, slot].take(way)
 
 
 def shap_values(x: np.ndarray, paths: EnsemblePaths) -> np.ndarray:
     """Attributions (rows, features) of the rows ``x``; each row plus the base value sums to the prediction."""
-    out = np.zeros((x.shape[0], paths.n_features))
+    out = np.zeros((paths.n_features, x.shape[0]))
     for g in paths.groups:
+        if g.has_table:
+            _add_from_table(x, g, out)
+            continue
         step = max(1, BLOCK_ELEMENTS // max(1, g.node_feat.size))
         for lo in range(0, x.shape[0], step):
-            block = out[lo:lo + step]
-            _group_values(x[lo:lo + step], g, block)
-    return out
+            rows = x[lo:lo + step]
+            found = _slot_attributions((rows[:, g.node_feat] <= g.node_thr[None]) == g.node_left[None], g)
+            np.add.at(out.T, (np.arange(lo, lo + len(rows))[:, None, None], g.feats[None]), found)
+    return out.T
 
 
 def ensemble_paths(spark: SparkSession, model: GBTRegressionModel, model_path: str) -> EnsemblePaths:

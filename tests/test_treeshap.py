@@ -81,3 +81,31 @@ def test_attributions_match_brute_force_and_predictions(spark):
         assert r["base_value"] == paths.base_value
     means = [r["mean_abs"] for r in table]
     assert means == sorted(means, reverse=True)
+
+
+def test_long_and_short_paths_have_the_same_attributions(monkeypatch):
+    rng = np.random.default_rng(3)
+
+    def grown(depth, nodes, cover):
+        """A random full tree, made up for the test."""
+        own = len(nodes)
+        nodes[own] = {"leftChild": -1, "rightChild": -1, "prediction": rng.normal(), "impurityStats": [cover]}
+        if depth:
+            share = rng.uniform(0.2, 0.8)
+            nodes[own] |= {"leftChild": grown(depth - 1, nodes, cover * share), "rightChild": grown(depth - 1, nodes, cover * (1 - share)),
+                           "split": {"numCategories": -1, "featureIndex": int(rng.integers(9)), "leftCategoriesOrThreshold": [rng.uniform()]}}
+        return own
+
+    trees = [{} for _ in range(30)]
+    for tree in trees:
+        grown(6, tree, 1000.0)
+    paths = TS.build_paths(trees, [0.5] * 30, 9)
+    x = rng.uniform(size=(200, 9))
+    formulas = []
+    count = TS._slot_attributions
+    monkeypatch.setattr(TS, "_slot_attributions", lambda follows, g: formulas.append(follows.shape[0] * len(g.value)) or count(follows, g))
+    looked_up = TS.shap_values(x, paths)
+    assert np.array_equal(TS.shap_values(x, paths), looked_up)
+    assert sum(formulas) <= 64 * 30 * 64  # once per leaf and way through its path, not per row
+    monkeypatch.setattr(TS, "TABLE_ELEMENTS", 0)
+    np.testing.assert_allclose(TS.shap_values(x, paths), looked_up, rtol=1e-9, atol=1e-12)
