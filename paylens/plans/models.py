@@ -10,7 +10,6 @@ squared error, which is twice the residual.
 from __future__ import annotations
 
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -34,8 +33,9 @@ from paylens.plans.postings import SALARY, add_posting_fields, load_enriched, lo
 from paylens.sources.tables import StageStore, input_state, read_table
 
 SEED = 42
-# Partitions of the rows that a model is fitted on, at least.
+# Partitions of the rows that a model is fitted on, at least, and rows from which on more are made.
 LEAST_FITTING_PARTS = 8
+FITTING_PART_ROWS = 600_000
 FOREST_TREES = 100
 FOREST_DEPTH = 10
 BOOSTED_TREES = 100
@@ -60,10 +60,10 @@ def spread_for_fitting(df: DataFrame, key: str) -> DataFrame:
     """The rows dealt by ``key`` to a number of partitions that follows from their number, in a fixed order.
 
     Sampling in forests and boosting depends on how rows are dealt, so the same rows give the same model
-    on any cluster. A fit runs thousands of short jobs over these partitions: their number grows with the
-    square root of the rows, so that neither the tasks of a job nor the rows of a task become too many.
+    on any cluster. A fit runs thousands of short jobs over these partitions, and each of their tasks reports
+    to the driver: so a partition takes many rows before another one is made.
     """
-    return df.repartition(max(LEAST_FITTING_PARTS, math.isqrt(df.count() // 1_000)), key).sortWithinPartitions(key)
+    return df.repartition(max(LEAST_FITTING_PARTS, df.count() // FITTING_PART_ROWS), key).sortWithinPartitions(key)
 
 
 @dataclass

@@ -108,3 +108,8 @@ def test_profile_predictions_name_their_strongest_features(spark):
 def test_choice_comes_back_from_its_flags(spark):
     df = spark.createDataFrame([(0, 1, 0), (1, 1, 0), (None, 0, 0), (None, None, None)], "s_a int, s_b int, `s_c.d` int")
     assert [row[0] for row in df.select(decode_one_hot(["s_a", "s_b", "s_c.d"], "s_")).collect()] == ["b", "a", "b", None]
+
+
+def test_fitting_partitions_take_many_rows_each(spark):
+    rows = spark.range(1_000_000)
+    assert models.spread_for_fitting(rows, "id").rdd.getNumPartitions() == models.LEAST_FITTING_PARTS
