@@ -132,37 +132,76 @@ def connected_classes(links: DataFrame) -> DataFrame:
 def joined_labels(texts: list[str | None], labels: np.ndarray, visitors: int = 0) -> np.ndarray:
     """``labels`` after texts with a similarity of 0.8 or more have been given the same one.
 
-    Each text is compared with all later ones whose label differs from its own. If the first ``visitors`` texts come
-    from elsewhere, only they are compared, and only with the others.
+    Texts are compared unless their labels are already the same or their rarest shingles rule the similarity out. So
+    a text that is like no other costs little, however many others share its frequent shingles. If the first
+    ``visitors`` texts come from elsewhere, only they are compared, and only with the others.
     """
-    found, labels = list(weighted_shingles(texts)), labels.copy()
+    found = list(weighted_shingles(texts))
     sizes, totals = np.array([len(s) for s, _ in found]), np.array([w.sum() for _, w in found])
-    starts, weights = np.cumsum(sizes) - sizes, np.concatenate([w for _, w in found])
-    codes = np.unique(np.concatenate([s for s, _ in found]), return_inverse=True)[1]
-    own = np.zeros(codes.max() + 1)
-    for i in range(visitors or len(texts)):
-        first = visitors or i + 1
-        others = first + np.flatnonzero(labels[first:] != labels[i])
-        if not len(others):
-            continue
-        mine = slice(starts[i], starts[i] + sizes[i])
-        own[codes[mine]] = weights[mine]
-        lengths = sizes[others]
-        places = np.arange(lengths.sum()) + np.repeat(starts[others] - (np.cumsum(lengths) - lengths), lengths)
-        a = own[codes[places]]
-        own[codes[mine]] = 0
-        shared = np.flatnonzero(a)
-        owners, a, b = np.repeat(np.arange(len(others)), lengths)[shared], a[shared], weights[places[shared]]
-        per_other = lambda values=None: np.bincount(owners, values, len(others))
-        like = per_other() / (sizes[i] + lengths - per_other()) >= SIMILARITY
-        if len(a) and max(weights[mine].max(), b.max()) > 1:
-            # Repeated shingles can lift the probability Jaccard similarity above the plain one, up to this bound.
-            only_a, only_b = totals[i] - per_other(a), totals[others] - per_other(b)
-            most = np.minimum(1 / (totals[i] / a + only_b[owners] / b), 1 / (totals[others][owners] / b + only_a[owners] / a))
-            for k in np.flatnonzero(~like & (per_other(most) >= SIMILARITY - 1e-9)):
-                like[k] = similarity(found[i], found[others[k]]) >= SIMILARITY
-        labels[np.isin(labels, labels[others[like]])] = labels[i]
-    return labels
+    starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(found)), sizes)
+    codes, counts = np.unique(np.concatenate([s for s, _ in found]), return_inverse=True, return_counts=True)[1:]
+    codes = np.argsort(np.argsort(counts, kind="stable"))[codes]
+    rarest_first = np.argsort(owners * len(counts) + codes)
+    codes, weights = codes[rarest_first], np.concatenate([w for _, w in found])[rarest_first]
+
+    # The first shingle that two texts share lies behind a part of each that they do not share. These parts, by number or
+    # by weight, bound the similarity; so shingles behind more than a fifth of their text need not be looked up.
+    passed = np.cumsum(weights) - weights
+    behind = np.minimum((np.arange(len(codes)) - starts[owners]) / sizes[owners], (passed - passed[starts][owners]) / totals[owners])
+    leading = np.flatnonzero(behind <= 1 - SIMILARITY + 1e-9)
+    stops = np.searchsorted(leading, starts + sizes)
+    postings = leading[np.argsort(codes[leading], kind="stable")]
+    ends = np.cumsum(np.bincount(codes[leading], minlength=len(counts)))
+    lengths = np.diff(ends, prepend=0)
+    once = totals == sizes
+
+    def possible(i: int) -> np.ndarray:
+        """Texts that can be similar to a text and do not have its label."""
+        mine = leading[stops[i - 1] if i else 0 : stops[i]]
+        mine = mine[lengths[codes[mine]] > 1]
+        there = lengths[codes[mine]]
+        places = postings[np.arange(there.sum()) + np.repeat(ends[codes[mine]] - np.cumsum(there), there)]
+        others, a, b = owners[places], np.repeat(behind[mine], there), behind[places]
+        fits = waiting[others] & (labels[others] != labels[i]) & ((1 - a) * (1 - b) >= SIMILARITY * (1 - a * b) - 1e-9)
+        most = np.minimum(sizes[i] * (1 - a), sizes[others] * (1 - b))
+        fits &= ~(once[i] & once[others]) | (most * (1 + SIMILARITY) >= SIMILARITY * (sizes[i] + sizes[others]) - 1e-6)
+        return np.unique(others[fits])
+
+    names, labels = np.unique(labels, return_inverse=True)
+    members = np.bincount(labels)
+    own = np.zeros(len(counts))
+    waiting = np.arange(len(texts)) >= visitors
+    queue = np.arange(visitors or len(texts))
+    while len(queue):
+        for i in queue:
+            # Texts of the largest class wait, as all others are compared with them.
+            if not visitors and labels[i] == members.argmax():
+                continue
+            waiting[i] = False
+            others = possible(i)
+            if not len(others):
+                continue
+            mine = slice(starts[i], starts[i] + sizes[i])
+            own[codes[mine]] = weights[mine]
+            lasting = sizes[others]
+            places = np.arange(lasting.sum()) + np.repeat(starts[others] - (np.cumsum(lasting) - lasting), lasting)
+            a = own[codes[places]]
+            own[codes[mine]] = 0
+            shared = np.flatnonzero(a)
+            sharers, a, b = np.repeat(np.arange(len(others)), lasting)[shared], a[shared], weights[places[shared]]
+            per_other = lambda values=None: np.bincount(sharers, values, len(others))
+            like = per_other() / (sizes[i] + lasting - per_other()) >= SIMILARITY
+            if max(weights[mine].max(), b.max()) > 1:
+                # Repeated shingles can lift the probability Jaccard similarity above the plain one, up to this bound.
+                only_a, only_b = totals[i] - per_other(a), totals[others] - per_other(b)
+                most = np.minimum(1 / (totals[i] / a + only_b[sharers] / b), 1 / (totals[others][sharers] / b + only_a[sharers] / a))
+                for k in np.flatnonzero(~like & (per_other(most) >= SIMILARITY - 1e-9)):
+                    like[k] = similarity(found[i], found[others[k]]) >= SIMILARITY
+            if like.any():
+                labels[np.isin(labels, labels[others[like]])] = labels[i]
+                members = np.bincount(labels, minlength=len(names))
+        queue = np.flatnonzero(waiting & (labels != members.argmax())) if not visitors else queue[:0]
+    return names[labels]
 
 
 def links_in_block(block: pa.Table) -> pa.Table:

@@ -69,6 +69,19 @@ def test_no_link_is_lost_in_families_on_one_template(spark):
     assert len(close) > 1000 and all(classes[i] == classes[j] for i, j in close)
 
 
+def test_texts_are_compared_only_if_their_rare_shingles_allow_it(monkeypatch):
+    rng = random.Random(22)
+    words = lambda size: [f"w{rng.randrange(10**6)}" for _ in range(size)]
+    notice, looked_up = words(60), []
+    texts = [" ".join(notice + words(40)) for _ in range(300)]  # all share a notice, none is like another
+    texts += [" ".join(notice + words(4)) for _ in range(2)]
+    bincount = near_dedup.np.bincount
+    monkeypatch.setattr(near_dedup.np, "bincount", lambda x, *more, **named: looked_up.append(len(x)) or bincount(x, *more, **named))
+    labels = near_dedup.joined_labels(texts, near_dedup.np.arange(302))
+    assert len(set(labels)) == 301 and labels[300] == labels[301]
+    assert sum(looked_up) < 20 * sum(len(text.split()) for text in texts)
+
+
 def test_texts_of_a_bucket_are_linked_through_any_of_them(spark, monkeypatch):
     words = [f"w{i}" for i in range(130)]
     chain = [(i, " ".join(words[8 * i : 8 * i + 100])) for i in range(4)]  # only neighbours are similar enough
