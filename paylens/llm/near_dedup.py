@@ -75,7 +75,7 @@ def sketches(shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray, text
 
 
 def sketch_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row: its id, the number of its shingles, a digest of them with their weights and one hash per band."""
+    """Per row: its id, the number of its shingles, a digest of them with their weights and the hashes of its bands."""
 
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,13 +84,23 @@ def sketch_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 found = list(weighted_shingles(part["text"].tolist()))
                 owners = np.repeat(np.arange(len(found)), [len(s) for s, _ in found])
                 shingles, weights = (np.concatenate(x) for x in zip(*found))
-                registers = sketches(shingles, weights, owners, len(found)).reshape(len(found), BANDS, BAND_REGISTERS)
-                bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(found), BANDS))
+                # A text that repeats shingles is also sketched without their weights, as it can be like others in either way.
+                plain = np.flatnonzero([w.max() > 1 for _, w in found])
+                again = np.isin(owners, plain)
+                shingles = np.append(shingles, shingles[again])
+                weights = np.append(weights, np.ones(again.sum()))
+                owners = np.append(owners, len(found) + np.searchsorted(plain, owners[again]))
+                rows = len(found) + len(plain)
+                registers = sketches(shingles, weights, owners, rows).reshape(rows, BANDS, BAND_REGISTERS)
+                bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (rows, BANDS))
                 for k in range(BAND_REGISTERS):
                     bands = mixed(bands + registers[:, :, k])
                 digests = [hashlib.blake2b(s.tobytes() + w.tobytes(), digest_size=16).digest() for s, w in found]
                 sizes = [len(s) for s, _ in found]
-                yield pd.DataFrame({"id": part["id"].values, "size": sizes, "digest": digests, "bands": list(bands.view(np.int64))})
+                buckets = list(bands.view(np.int64))
+                for i, more in zip(plain, buckets[len(found) :]):
+                    buckets[i] = np.union1d(buckets[i], more)
+                yield pd.DataFrame({"id": part["id"].values, "size": sizes, "digest": digests, "bands": buckets[: len(found)]})
 
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return narrow.mapInPandas(sketched, "id long, size long, digest binary, bands array<long>")

@@ -69,6 +69,17 @@ def test_no_link_is_lost_in_families_on_one_template(spark):
     assert len(close) > 1000 and all(classes[i] == classes[j] for i, j in close)
 
 
+def test_a_repeated_sentence_does_not_hide_a_near_copy(spark):
+    rng = random.Random(21)
+    rows = []
+    for _ in range(60):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        refrain = [f"w{rng.randrange(10**6)}" for _ in range(12)]
+        rows += [(len(rows), " ".join(base)), (len(rows) + 1, " ".join(base + refrain * 300))]
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert classes == {i: i - i % 2 for i in range(120)}
+
+
 def test_texts_are_compared_only_if_their_rare_shingles_allow_it(monkeypatch):
     rng = random.Random(22)
     words = lambda size: [f"w{rng.randrange(10**6)}" for _ in range(size)]
