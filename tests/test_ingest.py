@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,3 +91,19 @@ def test_estimates_and_tuning_of_the_advert_model(spark, monkeypatch):
     assert [(r.max_depth, r.learning_rate) for r in tuned] == [(1, 0.1), (1, 0.3), (6, 0.1), (6, 0.3)]
     assert [r for r in tuned if r.is_best] == [best]
     assert all((r.test_rmse is not None) == (r.is_best or (r.max_depth, r.learning_rate) == (6, 0.3)) for r in tuned)
+
+
+def test_tuning_fits_run_side_by_side_in_few_tasks(spark, monkeypatch):
+    rows = spark.range(120).repartition(8).selectExpr("id AS job_id", "1e4 * (id % 7) AS label", "array(double(id % 2), double(id % 3 = 0)) AS flags")
+    rows = rows.withColumn("features", array_to_vector("flags"))
+    fit, parts, together = GBTRegressor.fit, [], threading.Barrier(len(M.TUNED_DEPTHS) * len(M.TUNED_RATES) * M.TUNING_FOLDS + 1)
+
+    def fit_with_others(model, train, params=None):
+        parts.append(train.rdd.getNumPartitions())
+        if len(parts) <= together.parties:
+            together.wait(60)  # breaks unless all of these fits are under way
+        return fit(model, train, params)
+
+    monkeypatch.setattr(GBTRegressor, "fit", fit_with_others)
+    assert M.tune_boosted(M.PostingData(None, rows.where("job_id % 5 > 0"), rows.where("job_id % 5 = 0")), trees=1).count() == 4
+    assert set(parts) == {1} and len(parts) - together.parties in (0, 1)
