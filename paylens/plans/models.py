@@ -49,6 +49,9 @@ SURVEY_TREES = 300
 SURVEY_RATE = 0.05
 SURVEY_SAMPLING = 0.8
 SENIORITY_CLASSES = ("Junior", "Mid", "Senior")
+# What the advert models take from an enriched advert.
+MODEL_COLUMNS = ("job_id", SALARY, "job_title_short", "job_country", "seniority", "skills_list",
+                 *FT.PostingVocabulary.FLAGS)
 
 
 def boosted(trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH, rate: float = BOOSTED_RATE,
@@ -81,10 +84,16 @@ class PostingData:
 
 
 def posting_data(spark: SparkSession, data_dir: str) -> PostingData:
-    enriched = load_enriched(spark, data_dir)
+    """The encoded adverts, stored for fitting.
+
+    The vocabulary and the encoding pass over the cleaned adverts several times, so these are stored until then.
+    """
+    enriched = load_enriched(spark, data_dir).select(*MODEL_COLUMNS).persist()
     vocab = FT.fit_posting_vocabulary(enriched)
     encoded = FT.encode_postings(enriched, vocab).withColumn("is_test", FT.split_flag(F.col("job_id"), SEED))
     encoded = spread_for_fitting(encoded, "job_id").persist()
+    encoded.count()
+    enriched.unpersist()
     return PostingData(vocab, encoded.where(~F.col("is_test")), encoded.where(F.col("is_test")), encoded)
 
 

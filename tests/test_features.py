@@ -113,3 +113,19 @@ def test_choice_comes_back_from_its_flags(spark):
 def test_fitting_partitions_take_many_rows_each(spark):
     rows = spark.range(1_000_000)
     assert models.spread_for_fitting(rows, "id").rdd.getNumPartitions() == models.LEAST_FITTING_PARTS
+
+
+def test_adverts_are_stored_until_they_are_encoded(spark, monkeypatch):
+    adverts = spark.createDataFrame(
+        [(i, 1000.0 * i, "Data Analyst", "Sudan", "Mid", ["sql"], True, False, "not used") for i in range(20)],
+        "job_id bigint, salary_year_avg double, job_title_short string, job_country string, seniority string, "
+        "skills_list array<string>, job_work_from_home boolean, job_no_degree_mention boolean, company_name string")
+    fit, seen = FT.fit_posting_vocabulary, []
+    monkeypatch.setattr(models, "load_enriched", lambda *_: adverts)
+    monkeypatch.setattr(FT, "fit_posting_vocabulary", lambda df: seen.append((df, df.storageLevel.useMemory)) or fit(df))
+    data = models.posting_data(spark, "adverts")
+    [(rows, stored)] = seen
+    assert stored and not rows.storageLevel.useMemory
+    assert data.rows.storageLevel.useMemory
+    assert {(r.job_id, r.label) for r in data.rows.collect()} == {(i, 1000.0 * i) for i in range(20)}
+    data.release()
